@@ -25,18 +25,33 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
-def object_fields(text: Column, fields: Mapping[str, str]) -> Column:
-    """Parse ``text`` as exactly one JSON object (white space around it allowed).
+def wrapped_objects(text: Column, fields: Mapping[str, str]) -> Column:
+    """Parse ``[text]``: an array holding one struct per top-level JSON value of ``text``.
 
     ``fields`` maps each wanted key to a Spark type string, usually
-    ``"variant"``. Returns a struct of those keys, or null when the text is
-    not one complete JSON object. Keys not listed are skipped unparsed.
+    ``"variant"``; keys not listed are skipped unparsed. The result is null
+    when ``text`` is not valid JSON (trailing junk included).
     """
     body = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{body}>>")
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{body}>>")
+
+
+def single_object(parsed: Column) -> Column:
+    """The one object of a ``wrapped_objects`` result, or null when the text was anything else."""
     return F.when(F.size(parsed) == 1, parsed.getItem(0))
 
 
+def object_fields(text: Column, fields: Mapping[str, str]) -> Column:
+    """Parse ``text`` as exactly one JSON object (white space around it allowed).
+
+    Returns a struct of the keys in ``fields``, or null when the text is not
+    one complete JSON object. Prefer ``wrapped_objects`` through
+    ``computed_once`` in plans that filter on the fields, so the text is
+    parsed once per row.
+    """
+    return single_object(wrapped_objects(text, fields))
+
+
 def json_member(obj: Column, key: str) -> Column:
     """The value of ``key`` in a VARIANT object; SQL NULL when absent."""
     return F.variant_get(obj, f"$.{key}", "variant")

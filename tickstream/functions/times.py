@@ -25,16 +25,22 @@ _MICROS_PER_MINUTE = 60_000_000
 def parse_trade_time(text: Column) -> Column:
     """Parse trade time text into a timestamp, or null when it is not valid.
 
-    The local part is read as UTC (so the result never depends on the
-    session zone) and the written offset is then subtracted.
+    One regular expression validates the text; after that the zone sits at
+    a fixed place at the end (``Z`` or six characters ``+hh:mm``), so it is
+    split off with plain string functions. The local part is read as UTC
+    (the result never depends on the session zone) and the written offset is
+    then subtracted.
     """
-    local = F.regexp_extract(text, TRADE_TIME_PATTERN, 1)
-    zone = F.regexp_extract(text, TRADE_TIME_PATTERN, 2)
+    n = F.length(text)
+    has_z = text.endswith("Z")
+    has_offset = F.substring(text, -6, 1).isin("+", "-")
+    local = F.when(has_z, F.left(text, n - 1)).when(has_offset, F.left(text, n - 6)).otherwise(text)
+    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(
+        has_offset,
+        sign * (F.substring(text, -5, 2).cast("int") * 60 + F.substring(text, -2, 2).cast("int")),
+    ).otherwise(F.lit(0))
     local_utc = F.try_to_timestamp(F.concat(local, F.lit("Z")))
-    offset_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
-        (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-        * F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    )
     shifted = F.timestamp_micros(
         F.unix_micros(local_utc) - offset_minutes.cast("long") * F.lit(_MICROS_PER_MINUTE)
     )

@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.functions.columns import computed_once
 from tickstream.functions.json import (
     array_length,
     json_integer,
     json_member,
     json_number,
     json_string,
-    object_fields,
+    single_object,
+    wrapped_objects,
 )
 from tickstream.schemas import TRADE_FIELDS
 
@@ -36,8 +38,12 @@ _FRAME_FIELDS = {"table": "variant", "data": "array<variant>"}
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
-    """Add ``decoded``: the frame's ``table`` and ``data`` members, null when undecodable."""
-    return frames.withColumn("decoded", object_fields(F.col("frame"), _FRAME_FIELDS))
+    """Add ``decoded``: the frame's ``table`` and ``data`` members, null when undecodable.
+
+    Each frame is parsed once; ``decoded`` is then a plain column.
+    """
+    parsed = computed_once(frames, frames.columns, _objects=wrapped_objects(F.col("frame"), _FRAME_FIELDS))
+    return parsed.select(*frames.columns, single_object(F.col("_objects")).alias("decoded"))
 
 
 def decoded_frames(frames: DataFrame) -> DataFrame:
@@ -76,15 +82,15 @@ def frames_to_trades(frames: DataFrame) -> DataFrame:
     strings only when the JSON value is a string, ``size`` only for a JSON
     integer within 64 bits, ``price`` for any JSON number including ``NaN``.
     """
-    elements = (
+    exploded = (
         decode_frames(frames)
         .where(json_string(F.col("decoded.table")) == TRADE_TABLE)
         .select("frame_seq", F.posexplode("decoded.data").alias("position", "element"))
-        .select(
-            "frame_seq",
-            "position",
-            *[json_member(F.col("element"), name).alias(f"_{name}") for name in TRADE_FIELDS],
-        )
+    )
+    elements = computed_once(
+        exploded,
+        ["frame_seq", "position"],
+        **{f"_{name}": json_member(F.col("element"), name) for name in TRADE_FIELDS},
     )
     complete = elements.where(
         F.col("_timestamp").isNotNull()

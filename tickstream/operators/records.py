@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.json import json_integer, json_number, json_string, object_fields
+from tickstream.functions.columns import computed_once
+from tickstream.functions.json import json_integer, json_number, json_string, single_object, wrapped_objects
 from tickstream.functions.times import parse_trade_time
 from tickstream.schemas import TRADE_FIELDS, TYPED_TRADE_FIELDS
 
@@ -32,19 +33,27 @@ def parse_records(records: DataFrame, keep_text: bool = False) -> DataFrame:
     With ``keep_text`` the decoded body is kept as ``value_text``.
     """
     others = [name for name in records.columns if name != "value"]
-    parsed = records.select(*others, record_text(F.col("value")).alias("value_text")).withColumn(
-        "_body", object_fields(F.col("value_text"), _RECORD_FIELDS)
+    text = records.select(*others, record_text(F.col("value")).alias("value_text"))
+    parsed = computed_once(
+        text, [*others, "value_text"], _objects=wrapped_objects(F.col("value_text"), _RECORD_FIELDS)
     )
-    typed = parsed.select(
-        *others,
-        *(["value_text"] if keep_text else []),
-        parse_trade_time(json_string(F.col("_body.timestamp"))).alias("made_at"),
-        json_string(F.col("_body.symbol")).alias("symbol"),
-        json_string(F.col("_body.side")).alias("side"),
-        json_integer(F.col("_body.size")).alias("size"),
-        json_number(F.col("_body.price")).alias("price"),
+    body = single_object(F.col("_objects"))
+    kept = [*others, *(["value_text"] if keep_text else [])]
+    fields = computed_once(
+        parsed,
+        kept,
+        _timestamp=json_string(body.getField("timestamp")),
+        symbol=json_string(body.getField("symbol")),
+        side=json_string(body.getField("side")),
+        size=json_integer(body.getField("size")),
+        price=json_number(body.getField("price")),
+    )
+    return computed_once(
+        fields,
+        kept,
+        made_at=parse_trade_time(F.col("_timestamp")),
+        **{name: F.col(name) for name in ("symbol", "side", "size", "price")},
     )
-    return typed
 
 
 def _all_present() -> F.Column:
