@@ -193,3 +193,57 @@ def lookback_bounds(instants: DataFrame, column: str = "as_of", minutes: int = 7
             m.alias("q5_end"),
         )
     )
+
+
+def report_snapshot(
+    minute_bars: DataFrame,
+    hour_bars: DataFrame,
+    cache: DataFrame,
+    as_of=None,
+    symbol: str = "ETHUSD",
+    minutes: int = 720,
+    top_n: int = 3,
+) -> DataFrame:
+    """All six reports as one DataFrame, for a dashboard that reads the live stores.
+
+    One row per report row: ``(report, symbol, bucket, num_transactions,
+    total_volume, rank, buy_price, sell_price)``, with null where a report has
+    no such column. Reading the stores while the streams write them is safe:
+    each upsert commits whole partitions.
+    """
+    from tickstream.operators.prices import current_price
+
+    columns = {
+        "symbol": "string",
+        "bucket": "timestamp",
+        "num_transactions": "bigint",
+        "total_volume": "bigint",
+        "rank": "int",
+        "buy_price": "double",
+        "sell_price": "double",
+    }
+
+    def shaped(name: str, df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
+        renames = renames or {}
+        present = {renames.get(c, c): c for c in df.columns}
+        return df.select(
+            F.lit(name).alias("report"),
+            *[(F.col(present[c]) if c in present else F.lit(None)).cast(t).alias(c) for c, t in columns.items()],
+        )
+
+    parts = [
+        shaped("hourly_trade_counts", hourly_trade_counts(hour_bars, as_of), {"hour": "bucket"}),
+        shaped("hourly_volume", hourly_volume(hour_bars, as_of), {"hour": "bucket"}),
+        shaped("hourly_stats", hourly_stats(hour_bars, as_of), {"hour": "bucket"}),
+        shaped(
+            "recent_trade_count",
+            recent_trade_count(minute_bars, symbol, minutes, as_of),
+            {"num_trades": "num_transactions"},
+        ),
+        shaped("top_symbols_by_volume", top_symbols_by_volume(minute_bars, top_n, as_of)),
+        shaped("current_price", current_price(cache, symbol)),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +50,25 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this call, for the tables and checkpoints of one run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | None):
+    """Set a session option while queries start, then restore it (None leaves it alone).
+
+    Streaming queries copy the session's options when they start, and a new
+    checkpoint fixes the number of state partitions from
+    ``spark.sql.shuffle.partitions`` at that moment.
+    """
+    if value is None:
+        yield
+        return
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -18,37 +18,29 @@ values, so delivery is effectively exactly-once.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators import bars as bar_ops
 from tickstream.operators import records as record_ops
+from tickstream.session import session_setting
 from tickstream.sources.stores import create_bar_store, path_exists, upsert_bars
 
 MINUTE_LATENESS = "1 minute"
 HOUR_LATENESS = "1 hour"
 
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str | None):
-    """Set a session option while queries start, then restore it (None leaves it alone)."""
-    if value is None:
-        yield
-        return
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+def _start(writer, spark: SparkSession, trigger: dict | None, state_partitions: int | None, no_data: str | None = None):
+    """Start ``writer``; ``state_partitions`` sizes the state of a new checkpoint."""
+    if trigger:
+        writer = writer.trigger(**trigger)
+    with session_setting(spark, _SHUFFLE_PARTITIONS, str(state_partitions) if state_partitions else None):
+        with session_setting(spark, _NO_DATA_BATCHES, no_data):
+            return writer.start()
 
 
 def _with_trigger(writer, trigger: dict | None):
@@ -76,12 +68,16 @@ def start_bar_upserts(
     trigger: dict | None = None,
     emit_when_idle: bool = True,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start one bar stream that upserts every emitted bar into the store at ``store_path``.
 
     ``emit_when_idle=False`` stops Spark from running an extra batch when the
     watermark moves but no data arrives; a graceful stop then leaves the
     watermark history exactly as an uninterrupted run would have it.
+    ``state_partitions`` sets the number of state partitions of a new
+    checkpoint (by default the session's shuffle partitions); size it to the
+    number of open bars, not to the trade volume.
     """
     spark = records.sparkSession
     create_bar_store(spark, store_path, bucket)
@@ -97,8 +93,7 @@ def start_bar_upserts(
     )
     if name:
         writer = writer.queryName(name)
-    with session_setting(spark, _NO_DATA_BATCHES, None if emit_when_idle else "false"):
-        return _with_trigger(writer, trigger).start()
+    return _start(writer, spark, trigger, state_partitions, None if emit_when_idle else "false")
 
 
 def start_bar_aggregation(
@@ -108,15 +103,16 @@ def start_bar_aggregation(
     checkpoint_root: str,
     trigger: dict | None = None,
     emit_when_idle: bool = True,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the minute and hour bar streams, one checkpoint each, upserting both stores."""
     minutes = start_bar_upserts(
         records, minute_store, f"{checkpoint_root}/minute_bars", bar_ops.MINUTE, MINUTE_LATENESS, "minute",
-        trigger, emit_when_idle,
+        trigger, emit_when_idle, state_partitions=state_partitions,
     )
     hours = start_bar_upserts(
         records, hour_store, f"{checkpoint_root}/hour_bars", bar_ops.HOUR, HOUR_LATENESS, "hour",
-        trigger, emit_when_idle,
+        trigger, emit_when_idle, state_partitions=state_partitions,
     )
     return minutes, hours
 
@@ -129,16 +125,17 @@ def start_bar_files(
     lateness: str,
     bucket: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start one bar stream that appends every emitted bar to Parquet files (exactly once)."""
-    return _with_trigger(
+    writer = (
         bar_stream(records, width, lateness, bucket)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", out_path)
-        .option("checkpointLocation", checkpoint),
-        trigger,
-    ).start()
+        .option("checkpointLocation", checkpoint)
+    )
+    return _start(writer, records.sparkSession, trigger, state_partitions)
 
 
 def _interval_micros(spark: SparkSession, interval: str) -> int:

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators import frames as frame_ops
 from tickstream.operators import prices as price_ops
+from tickstream.session import session_setting
 from tickstream.sources.stores import create_price_cache, upsert_price_cache
 
 
@@ -35,11 +36,13 @@ def start_latest_price_stream(
     checkpoint: str,
     symbols: tuple[str, ...] | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the price cache at ``cache_path`` current from a frame stream.
 
     ``symbols`` limits the prices to those symbols; by default every symbol
-    in the feed sets its price.
+    in the feed sets its price. ``state_partitions`` sizes the state of a new
+    checkpoint (one state row per symbol and side).
     """
     trades = frame_ops.frames_to_trades(frames)
     if symbols:
@@ -49,13 +52,16 @@ def start_latest_price_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert_price_cache(batch.sparkSession, price_ops.cache_entries(batch), cache_path)
 
-    return _with_trigger(
+    writer = _with_trigger(
         price_ops.latest_prices(trades)
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint),
         trigger,
-    ).start()
+    )
+    partitions = str(state_partitions) if state_partitions else None
+    with session_setting(frames.sparkSession, "spark.sql.shuffle.partitions", partitions):
+        return writer.start()
 
 
 def start_publisher(
@@ -64,9 +70,16 @@ def start_publisher(
     checkpoint: str,
     symbols: tuple[str, ...] = frame_ops.SUBSCRIBED_SYMBOLS,
     trigger: dict | None = None,
+    topic_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append one record ``(frame_seq, position, value)`` per subscribed trade to the topic folder."""
+    """Append one record ``(frame_seq, position, value)`` per subscribed trade to the topic folder.
+
+    ``topic_partitions`` fixes how many files each batch adds, as a topic
+    fixes its partition count; by default one per input partition.
+    """
     records = frame_ops.publish_records(frame_ops.subscribed(frame_ops.frames_to_trades(frames), symbols))
+    if topic_partitions:
+        records = records.coalesce(topic_partitions)
     return _with_trigger(
         records.writeStream.outputMode("append")
         .format("parquet")
@@ -98,10 +111,14 @@ def start_feed_ingest(
     checkpoint_root: str,
     symbols: tuple[str, ...] = frame_ops.SUBSCRIBED_SYMBOLS,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
+    topic_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the feed reader's three queries: publish, quarantine and prices."""
     return [
-        start_publisher(frames, topic_path, f"{checkpoint_root}/publish", symbols, trigger),
+        start_publisher(frames, topic_path, f"{checkpoint_root}/publish", symbols, trigger, topic_partitions),
         start_quarantine(frames, quarantine_path, f"{checkpoint_root}/quarantine", trigger),
-        start_latest_price_stream(frames, cache_path, f"{checkpoint_root}/prices", symbols, trigger),
+        start_latest_price_stream(
+            frames, cache_path, f"{checkpoint_root}/prices", symbols, trigger, state_partitions
+        ),
     ]
