@@ -26,6 +26,7 @@ def records_df(spark, bodies):
     return spark.createDataFrame(rows, TRADE_RECORDS)
 
 
+# Feed frames, topic records and cache entries in this file are made up for the tests.
 TRADE = '{"timestamp": "2024-01-01T10:00:10.000Z", "symbol": "ETHUSD", "side": "Buy", "size": 3, "price": 2301.55}'
 
 

@@ -14,7 +14,7 @@ from tickstream.streaming import feed as feed_streams
 
 AVAILABLE_NOW = {"availableNow": True}
 
-# One symbol's trades as (time of day, size), one list per micro-batch.
+# One symbol's trades as (time of day, size), one list per micro-batch; made up for the tests.
 TRACE = [
     [("10:00:10", 1), ("10:00:50", 2)],
     [("10:02:00", 4)],
