@@ -160,10 +160,10 @@ def _index(docs: DataFrame, similarity: int, tasks: int) -> DataFrame:
     """``(is_key, a, b, c)``: documents as id, set and size, and shared keys as key, set and order."""
 
     def blobs(rows: np.ndarray, kind: int, task: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-        order = np.argsort(task, kind="stable")
+        order = np.lexsort((rows[:, 1], task))
         found, starts = np.unique(task[order], return_index=True)
         for number, part in zip(found.tolist(), np.split(order, starts[1:])):
-            yield number, kind, rows[part].T.tobytes()  # by column: that compresses better
+            yield number, kind, rows[part].T.tobytes()  # by column and set: that compresses well
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, keys = [np.zeros((0, 3), np.int64)], [np.zeros((0, 3), np.int64)]
