@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -46,7 +46,7 @@ class Link:
     words: dict[str, float] = field(default_factory=dict)
     earlier: Sequence[float] = ()
 
-    def logits(self, texts: Sequence[set[str]], before: np.ndarray) -> np.ndarray:
+    def logits(self, texts: Sequence[Collection[str]], before: np.ndarray) -> np.ndarray:
         weights = self.words
         found = [sum(weights[w] for w in weights.keys() & words) for words in texts]
         return self.bias + np.array(found) + before @ np.array(self.earlier).reshape(-1)
@@ -78,7 +78,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _telling_words(texts: Sequence[set[str]], y: np.ndarray, max_words: int) -> list[str]:
+def _telling_words(texts: Sequence[Collection[str]], y: np.ndarray, max_words: int) -> list[str]:
     """Words associated with the category, by the chi-squared statistic of their presence."""
     total, positive = Counter(), Counter()
     for words, label in zip(texts, y):
@@ -96,7 +96,7 @@ def _telling_words(texts: Sequence[set[str]], y: np.ndarray, max_words: int) ->
     return [words[i] for i in order if chi2[i] >= MIN_CHI2]
 
 
-def _fit_link(category: str, texts: Sequence[set[str]], before: np.ndarray, y: np.ndarray, max_words: int) -> Link:
+def _fit_link(category: str, texts: Sequence[Collection[str]], before: np.ndarray, y: np.ndarray, max_words: int) -> Link:
     if not len(y) or y.min() == y.max():
         rate = float(y.mean()) if len(y) else 0.0
         return Link(category, 30.0 if rate else -30.0, earlier=(0.0,) * before.shape[1])
@@ -113,7 +113,13 @@ def _fit_link(category: str, texts: Sequence[set[str]], before: np.ndarray, y: n
 
 def fit_chain(texts: Sequence[str | None], labels: np.ndarray, categories: Sequence[str], max_words: int = 500) -> list[Link]:
     """Fit a chain to texts and a 0/1 matrix with a column per category, in the order of prediction."""
-    words = [words_of(t) for t in texts]
+    # Rare words are most of all words and can tell nothing: only the others are held in memory.
+    texts_with = Counter()
+    for text in texts:
+        texts_with.update(words_of(text))
+    common = {word: word for word, n in texts_with.items() if n >= MIN_TEXTS}
+    del texts_with
+    words = [tuple(common[word] for word in words_of(text) & common.keys()) for text in texts]
     fold = np.arange(len(words)) % FOLDS
     before = np.zeros((len(words), 0))
     chain = []
