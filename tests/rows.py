@@ -17,8 +17,8 @@ def plain(value):
         return value
     if isinstance(value, (list, tuple)):
         return tuple(plain(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, plain(v)) for k, v in value.items()))
+    if isinstance(value, dict):  # a struct, in the order of its fields
+        return tuple(plain(v) for v in value.values())
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
     if hasattr(value, "asDict"):

@@ -21,7 +21,7 @@ def test_records_are_parsed_once(spark):
 
 
 def test_frames_are_parsed_once(spark):
-    for job in (batch.frames_to_trades, batch.frames_rejected, batch.latest_prices):
+    for job in (batch.frames_to_trades, batch.frames_decode, batch.latest_prices):
         plan = plan_text(job(spark, sample("sf0.01")))
         assert plan.count("from_json") == 1, job.__name__
 

@@ -6,21 +6,18 @@ from tickstream.functions.json import (
     json_member,
     json_number,
     json_string,
-    object_fields,
 )
 from tickstream.functions.prices import price_to_text, text_to_price
-from tickstream.functions.times import TRADE_TIME_PATTERN, as_utc, bucket_start, parse_trade_time
+from tickstream.functions.times import TRADE_TIME_PATTERN, as_utc, parse_trade_time
 
 __all__ = [
     "TRADE_TIME_PATTERN",
     "array_length",
     "as_utc",
-    "bucket_start",
     "json_integer",
     "json_member",
     "json_number",
     "json_string",
-    "object_fields",
     "parse_trade_time",
     "price_to_text",
     "text_to_price",

@@ -9,9 +9,10 @@ accepts junk after a complete object.
 
 So text is parsed once into a struct whose fields are VARIANT values, which
 keep the JSON type of each value and tell a missing key (SQL NULL) from a
-JSON null. The text is wrapped in ``[...]`` first: the parser must then see
-the closing bracket right after the object, which rejects trailing junk,
-and a top-level value that is not an object fails the element conversion.
+JSON null. The text is first made an element of an array whose second element
+carries a hash of the text. Only if both come back was the text one complete
+value; a top-level value that is not an object comes back as null. Where a key
+is repeated, the last value counts.
 """
 
 from __future__ import annotations
@@ -25,15 +26,26 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
+def _has_foreign_number(text: Column) -> Column:
+    """Whether ``text`` holds, outside strings, one of the parser's own names for infinity."""
+    outside = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "")
+    suspect = F.contains(text, F.lit("INF")) | F.contains(text, F.lit("+Infinity"))
+    return F.when(suspect, outside.rlike(r"INF|\+Infinity")).otherwise(F.lit(False))
+
+
 def wrapped_objects(text: Column, fields: Mapping[str, str]) -> Column:
-    """Parse ``[text]``: an array holding one struct per top-level JSON value of ``text``.
+    """An array with the struct of ``fields`` that ``text`` holds, empty unless it is one JSON object.
 
     ``fields`` maps each wanted key to a Spark type string, usually
-    ``"variant"``; keys not listed are skipped unparsed. The result is null
-    when ``text`` is not valid JSON (trailing junk included).
+    ``"variant"``; keys not listed are skipped unparsed.
     """
     body = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{body}>>")
+    mark = F.xxhash64(text).cast("string")
+    marked = F.concat(F.lit("["), F.when(~_has_foreign_number(text), text), F.lit(', {"_end": "'), mark, F.lit('"}]'))
+    parsed = F.from_json(marked, f"array<struct<{body}, `_end`: string>>", {"allowSingleQuotes": "false"})
+    # The lambda lets the parsed value be used several times without parsing again.
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))["_end"] == mark))
+    return F.filter(F.transform(whole, lambda p: F.get(p, F.lit(0))), lambda found: found.isNotNull())
 
 
 def single_object(parsed: Column) -> Column:
@@ -41,17 +53,6 @@ def single_object(parsed: Column) -> Column:
     return F.when(F.size(parsed) == 1, parsed.getItem(0))
 
 
-def object_fields(text: Column, fields: Mapping[str, str]) -> Column:
-    """Parse ``text`` as exactly one JSON object (white space around it allowed).
-
-    Returns a struct of the keys in ``fields``, or null when the text is not
-    one complete JSON object. Prefer ``wrapped_objects`` through
-    ``computed_once`` in plans that filter on the fields, so the text is
-    parsed once per row.
-    """
-    return single_object(wrapped_objects(text, fields))
-
-
 def json_member(obj: Column, key: str) -> Column:
     """The value of ``key`` in a VARIANT object; SQL NULL when absent."""
     return F.variant_get(obj, f"$.{key}", "variant")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Local date-time part (group 1, year 0001 or later) and optional zone (group 2).
 TRADE_TIME_PATTERN = (
-    r"^((?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$"
+    r"^((?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 _MICROS_PER_MINUTE = 60_000_000
@@ -68,8 +68,3 @@ def floor_hour(t: dt.datetime) -> dt.datetime:
 
 def floor_minute(t: dt.datetime) -> dt.datetime:
     return t.replace(second=0, microsecond=0)
-
-
-def bucket_start(ts: Column, width: str) -> Column:
-    """Epoch-aligned start of the ``width`` bucket (``"1 minute"``, ``"1 hour"``) holding ``ts``."""
-    return F.window(ts, width).start

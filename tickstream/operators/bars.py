@@ -25,7 +25,8 @@ def bars(trades: DataFrame, width: str, bucket: str) -> DataFrame:
         trades.groupBy("symbol", F.window("made_at", width).alias("_window"))
         .agg(
             F.count(F.lit(1)).alias("num_transactions"),
-            F.sum("size").alias("total_volume"),
+            # Summed beyond 64 bits, so that absurd sizes give a null volume and not a failed job.
+            F.sum(F.col("size").cast("decimal(38,0)")).try_cast("bigint").alias("total_volume"),
         )
         .select(
             "symbol",
@@ -45,6 +46,31 @@ def hour_bars(trades: DataFrame) -> DataFrame:
     return bars(trades, HOUR, "hour")
 
 
+def price_candles(trades: DataFrame) -> DataFrame:
+    """Hourly opening, highest, lowest and closing price, traded value and mean price by volume.
+
+    Trades without a finite positive price or a positive size are left out. The first and the
+    last trade are found by time, then by place in the topic.
+    """
+    usable = trades.where((F.col("price") > 0) & (F.col("price") < float("inf")) & (F.col("size") > 0))
+    place = F.struct("made_at", "topic_partition", "record_offset")
+    return (
+        usable.groupBy("symbol", F.date_trunc("hour", "made_at").alias("hour"))
+        .agg(
+            F.min_by("price", place).alias("open_price"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.max_by("price", place).alias("close_price"),
+            F.count(F.lit(1)).alias("num_transactions"),
+            F.sum(F.col("size").cast("decimal(38,0)")).try_cast("bigint").alias("total_volume"),
+            F.sum(F.col("price") * F.col("size")).alias("traded_value"),
+            F.sum(F.col("size").cast("double")).alias("_size"),
+        )
+        .withColumn("vwap", F.col("traded_value") / F.col("_size"))
+        .drop("_size")
+    )
+
+
 def hours_from_minutes(minute_bars: DataFrame) -> DataFrame:
     """Roll minute bars up to hours; sums ignore nulls and a sum of only nulls is null."""
     return (

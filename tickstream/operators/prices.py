@@ -28,18 +28,20 @@ def price_key(symbol: F.Column, side: F.Column) -> F.Column:
 
 def latest_prices(trades: DataFrame) -> DataFrame:
     """``(symbol, side, price_key, price, frame_seq, position)`` of the last trade per key."""
+    # One number per arrival keeps this a hash aggregate; a struct would have every trade sorted.
+    arrival = F.expr("CAST(frame_seq AS DECIMAL(20, 0)) * 10000000000 + position")
     last = (
         trades.where(F.col("symbol").isNotNull() & F.col("side").isNotNull() & F.col("price").isNotNull())
         .groupBy("symbol", "side")
-        .agg(F.max(F.struct("frame_seq", "position", "price")).alias("_last"))
+        .agg(*[F.max_by(name, arrival).alias(name) for name in ("price", "frame_seq", "position")])
     )
     return last.select(
         "symbol",
         "side",
         price_key(F.col("symbol"), F.col("side")).alias("price_key"),
-        F.col("_last.price").alias("price"),
-        F.col("_last.frame_seq").alias("frame_seq"),
-        F.col("_last.position").alias("position"),
+        "price",
+        "frame_seq",
+        "position",
     )
 
 
@@ -48,12 +50,6 @@ def cache_entries(latest: DataFrame) -> DataFrame:
     return latest.select(F.col("price_key").alias("cache_key"), price_to_text(F.col("price")).alias("price_text"))
 
 
-def merge_cache(cache: DataFrame, entries: DataFrame) -> DataFrame:
-    """The cache after overwriting the keys in ``entries``; other keys keep their text verbatim."""
-    kept = cache.join(entries.select("cache_key"), "cache_key", "left_anti")
-    return kept.unionByName(entries.select("cache_key", "price_text"))
-
-
 def cached_sides(cache: DataFrame) -> DataFrame:
     """Cache entries for the sides ``Buy`` and ``Sell``: ``(symbol, side, price)``.
 

@@ -119,6 +119,15 @@ def recent_trade_count(minute_bars: DataFrame, symbol: str, minutes: int, as_of=
     )
 
 
+def symbol_activity(minute_bars: DataFrame, minutes: int, as_of=None) -> DataFrame:
+    """``(symbol, series)`` of the stored minutes among the last ``minutes`` complete ones."""
+    if minutes is None or int(minutes) < 1:
+        raise ValueError("minutes must be at least 1")
+    start, end = minute_bounds(as_of, int(minutes), 0)
+    measures = [F.col(m).cast("bigint").alias(m) for m in ("num_transactions", "total_volume")]
+    return series_by_symbol(in_range(minute_bars, "minute", start, end).select("symbol", "minute", *measures), "minute")
+
+
 def volume_by_symbol(minute_bars: DataFrame, start: Column, end: Column) -> DataFrame:
     """``(symbol, total_volume)`` summed over ``[start, end)``; all-null volumes total 0."""
     return (
@@ -208,8 +217,8 @@ def report_snapshot(
 
     One row per report row: ``(report, symbol, bucket, num_transactions,
     total_volume, rank, buy_price, sell_price)``, with null where a report has
-    no such column. Reading the stores while the streams write them is safe:
-    each upsert commits whole partitions.
+    no such column. A store that is being written may lack the partitions that the
+    write replaces; read it between the writes.
     """
     from tickstream.operators.prices import current_price
 

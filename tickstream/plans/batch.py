@@ -16,7 +16,7 @@ from tickstream.operators import frames as frame_ops
 from tickstream.operators import prices as price_ops
 from tickstream.operators import records as record_ops
 from tickstream.operators import reports
-from tickstream.session import ensure_utc
+from tickstream.session import ensure_utc, new_run_dir
 from tickstream.sources.tables import (
     read_feed_frames,
     read_hour_bar_store,
@@ -35,6 +35,13 @@ DEFAULT_SCAN_RANGE = ("2026-03-05T22:00:00Z", "2026-03-06T02:00:00Z")
 DEFAULT_DAY_RANGE = ("2026-03-10T00:00:00Z", "2026-03-11T00:00:00Z")
 
 
+def _stored(spark: SparkSession, rows: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Write ``rows`` to a new table, ``out`` or a folder of its own among the job state, and read it."""
+    path = out or new_run_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- feed frames
 
 
@@ -44,10 +51,10 @@ def frames_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame_ops.decoded_frames(read_feed_frames(spark, tables_dir))
 
 
-def frames_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frames that are not one complete JSON object, kept verbatim for quarantine."""
+def frames_rejected(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the frames that are not one complete JSON object, verbatim, to a quarantine table; returns it."""
     ensure_utc(spark)
-    return frame_ops.rejected_frames(read_feed_frames(spark, tables_dir))
+    return _stored(spark, frame_ops.rejected_frames(read_feed_frames(spark, tables_dir)), "rejected_frames", out)
 
 
 def trade_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,18 +75,21 @@ def subscribed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame_ops.subscribed(frame_ops.frames_to_trades(read_feed_frames(spark, tables_dir)))
 
 
-def trade_records_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Subscribed feed trades serialised as flat UTF-8 JSON topic records."""
-    ensure_utc(spark)
+def _published(spark: SparkSession, tables_dir: str) -> DataFrame:
     trades = frame_ops.subscribed(frame_ops.frames_to_trades(read_feed_frames(spark, tables_dir)))
     return frame_ops.publish_records(trades)
 
 
+def trade_records_publish(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the subscribed feed trades as flat UTF-8 JSON topic records; returns what was written."""
+    ensure_utc(spark)
+    return _stored(spark, _published(spark, tables_dir), "trade_topic", out)
+
+
 def feed_valid_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid typed trades of the subscribed feed after the publish and parse round trip."""
     ensure_utc(spark)
-    published = trade_records_publish(spark, tables_dir)
-    parsed = record_ops.parse_records(published)
+    parsed = record_ops.parse_records(_published(spark, tables_dir))
     return record_ops.valid_trades(parsed).select(
         "frame_seq", "position", "made_at", "symbol", "side", "size", "price"
     )
@@ -107,10 +117,10 @@ def valid_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_ops.valid_trades(parsed).drop("published_at")
 
 
-def trade_record_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic records failing validation, with the names of the fields that did not parse."""
+def trade_record_rejects(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the records failing validation, and the fields that did not parse, to a quarantine table; returns it."""
     ensure_utc(spark)
-    return record_ops.rejected_records(read_trade_records(spark, tables_dir))
+    return _stored(spark, record_ops.rejected_records(read_trade_records(spark, tables_dir)), "rejected_records", out)
 
 
 def topic_valid_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +134,12 @@ def minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_ops.minute_bars(topic_valid_trades(spark, tables_dir))
 
 
+def price_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly opening, highest, lowest and closing price of every symbol, with traded value."""
+    ensure_utc(spark)
+    return bar_ops.price_candles(topic_valid_trades(spark, tables_dir))
+
+
 def hour_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-symbol hour bars of every valid trade in the topic (no lateness limit)."""
     ensure_utc(spark)
@@ -209,6 +225,14 @@ def hourly_stats_series(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     return reports.series_by_symbol(hourly_stats(spark, tables_dir, as_of))
 
 
+def symbol_activity_series(
+    spark: SparkSession, tables_dir: str, minutes: int = DEFAULT_MINUTES, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Every symbol's stored trade count and volume by minute over the trailing ``minutes``."""
+    ensure_utc(spark)
+    return reports.symbol_activity(read_minute_bar_store(spark, tables_dir), minutes, as_of)
+
+
 def recent_trade_count(
     spark: SparkSession,
     tables_dir: str,

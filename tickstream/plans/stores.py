@@ -35,6 +35,7 @@ from tickstream.sources.tables import (
     read_hour_bar_store,
     read_minute_bar_store,
     read_price_cache,
+    read_trade_archive,
     read_trade_records,
 )
 
@@ -121,6 +122,23 @@ def price_cache_upsert(spark: SparkSession, tables_dir: str, store_dir: str | No
     return read_price_cache_store(spark, path)
 
 
+def archive_bar_rebuild(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild both bar tables from an archive that holds some records several times.
+
+    A record is known by its place in the topic and counts once. Hours are rolled up
+    from the minutes, so the archive is read once.
+    """
+    ensure_utc(spark)
+    root = _store_dir(spark, store_dir, "archive_bar_rebuild")
+    records = read_trade_archive(spark, tables_dir).select("topic_partition", "record_offset", "value")
+    trades = record_ops.valid_trades(record_ops.parse_records(records)).drop("side", "price")
+    once = trades.dropDuplicates(["topic_partition", "record_offset"])
+    minute_path, hour_path = f"{root}/{MINUTE_STORE}", f"{root}/{HOUR_STORE}"
+    load_bar_store(spark, bar_ops.minute_bars(once), minute_path, "minute")
+    load_bar_store(spark, bar_ops.hours_from_minutes(read_bar_store(spark, minute_path, "minute")), hour_path, "hour")
+    return read_stores(spark, minute_path, hour_path)
+
+
 def feed_bars_batch(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild complete minute and hour bars of the subscribed symbols from an archive of frames.
 

@@ -7,9 +7,7 @@ volumes and sizes are 64-bit and prices are doubles throughout.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -70,25 +68,3 @@ def bar_schema(bucket: str) -> StructType:
             StructField("total_volume", LongType()),
         ]
     )
-
-
-STORE_BARS = StructType(
-    [
-        StructField("store", StringType()),
-        StructField("symbol", StringType()),
-        StructField("bucket", TimestampType()),
-        StructField("num_transactions", LongType()),
-        StructField("total_volume", LongType()),
-    ]
-)
-
-REJECTED_RECORD = StructType(
-    [
-        StructField("topic_partition", IntegerType()),
-        StructField("record_offset", LongType()),
-        StructField("value", StringType()),
-        StructField("bad_fields", ArrayType(StringType())),
-    ]
-)
-
-PRICE = DoubleType()

@@ -11,6 +11,7 @@ the session has none (a local test session) do we create one.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -21,7 +22,12 @@ UTC = "UTC"
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; bars and report bounds are UTC."""
+    """Pin the session settings that results depend on.
+
+    Bars and report bounds are in UTC, and a key repeated in a JSON object is no error.
+    """
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
@@ -30,9 +36,10 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for job state.
 
     Uses ``spark.checkpoint.dir`` when the cluster names it, else the
-    context's checkpoint folder. When neither is set, a fresh folder is
-    created and registered as the checkpoint folder, so that
-    ``DataFrame.checkpoint()`` works too.
+    context's checkpoint folder. When neither is set, a local session gets a
+    fresh folder, registered as the checkpoint folder so that
+    ``DataFrame.checkpoint()`` works too; on a cluster that is an error,
+    because its machines would not share the folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -42,6 +49,8 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     current = sc.getCheckpointDir()
     if not current:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickstream-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")

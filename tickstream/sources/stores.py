@@ -8,9 +8,8 @@ replayed micro-batch or a re-run backfill is harmless.
 The upsert reads only the partitions the new bars touch, drops the stored
 rows whose key is being rewritten (an anti join on the key), appends the new
 bars and overwrites just those partitions (dynamic partition overwrite).
-The new bars are computed once and materialised in the shared checkpoint
-folder before the write, because they are read twice (for the touched dates
-and for the merge). The commit assumes a single writer per store; with a
+The new bars are cached for the write, because they are read twice (for the
+touched dates and for the merge). The commit assumes a single writer per store; with a
 transactional table format the same function would be a ``MERGE INTO``.
 
 The price cache is keyed by ``cache_key`` and spread over a fixed number of
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from tickstream.schemas import PRICE_CACHE, bar_schema
-from tickstream.session import ensure_utc, work_root
+from tickstream.session import ensure_utc
 from tickstream.sources.tables import widen_bars
 
 PARTITION_COLUMN = "bar_date"
@@ -76,7 +75,7 @@ def load_bar_store(spark: SparkSession, bars: DataFrame, path: str, bucket: str)
     """
     ensure_utc(spark)
     create_bar_store(spark, path, bucket)
-    rows = _with_partition(bars, bucket).dropDuplicates(["symbol", bucket])
+    rows = _with_partition(bars, bucket)
     _write_partitions(rows, path, PARTITION_COLUMN)
 
 
@@ -87,20 +86,20 @@ def upsert_bars(spark: SparkSession, bars: DataFrame, path: str, bucket: str) ->
     bars twice leaves the store as applying them once.
     """
     ensure_utc(spark)
-    work_root(spark)
     create_bar_store(spark, path, bucket)
-    fresh = _with_partition(bars, bucket).checkpoint(eager=True)
+    fresh = _with_partition(bars, bucket).persist()
     touched = [row[0] for row in fresh.select(PARTITION_COLUMN).distinct().collect()]
     if not touched:
+        fresh.unpersist()
         return
     key = ["symbol", bucket]
     kept = (
         read_bar_store(spark, path, bucket)
         .where(F.col(PARTITION_COLUMN).isin(touched))
-        .dropDuplicates(key)
         .join(fresh.select(*key), key, "left_anti")
     )
     _write_partitions(kept.unionByName(fresh), path, PARTITION_COLUMN)
+    fresh.unpersist()
 
 
 def bucket_of_key(key: F.Column) -> F.Column:
@@ -122,15 +121,15 @@ def read_price_cache_store(spark: SparkSession, path: str) -> DataFrame:
 
 def upsert_price_cache(spark: SparkSession, entries: DataFrame, path: str) -> None:
     """Overwrite the cache entries named in ``entries`` (one row per ``cache_key``), keep the rest."""
-    work_root(spark)
     create_price_cache(spark, path)
     fresh = (
         entries.select("cache_key", "price_text")
         .withColumn(CACHE_BUCKET_COLUMN, bucket_of_key(F.col("cache_key")))
-        .checkpoint(eager=True)
+        .persist()
     )
     touched = [row[0] for row in fresh.select(CACHE_BUCKET_COLUMN).distinct().collect()]
     if not touched:
+        fresh.unpersist()
         return
     schema = StructType(PRICE_CACHE.fields + [StructField(CACHE_BUCKET_COLUMN, IntegerType())])
     kept = (
@@ -140,6 +139,7 @@ def upsert_price_cache(spark: SparkSession, entries: DataFrame, path: str) -> No
         .join(fresh.select("cache_key"), "cache_key", "left_anti")
     )
     _write_partitions(kept.unionByName(fresh), path, CACHE_BUCKET_COLUMN)
+    fresh.unpersist()
 
 
 def load_price_cache(spark: SparkSession, entries: DataFrame, path: str) -> None:

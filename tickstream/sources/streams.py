@@ -24,9 +24,15 @@ def file_stream(
     schema: StructType,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    max_file_age: str = "36500d",
 ) -> DataFrame:
-    """Stream the files landing under ``path`` (a folder or a glob), oldest first."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """Stream the files landing under ``path`` (a folder or a glob), oldest first.
+
+    Files whose modification time is more than ``max_file_age`` before the newest one read
+    are skipped. By default none are, so restored and copied archives are read in full. Spark
+    remembers every file within that age; where files never land late, a shorter age bounds this.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)

@@ -28,6 +28,11 @@ def read_trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(TRADE_RECORDS).parquet(table_path(tables_dir, "trade_records"))
 
 
+def read_trade_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived topic records, with the columns of ``read_trade_records``; a record may be there several times."""
+    return spark.read.schema(TRADE_RECORDS).parquet(table_path(tables_dir, "trade_archive"))
+
+
 def read_price_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key-value price cache ``(cache_key, price_text)``."""
     return spark.read.schema(PRICE_CACHE).parquet(table_path(tables_dir, "price_cache"))
