@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstream.llm.common import in_small_batches
 from tickstream.llm.tokens import tokenizer
 
 START, END = "<|im_start|>", "<|im_end|>\n"
@@ -89,7 +90,7 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("__role"),
         F.coalesce("text", F.lit("")).alias("__text"),
     )
-    counted = plain.mapInArrow(
+    counted = in_small_batches(plain).mapInArrow(
         _token_counts(tokenizer_path), f"__conv {conv_type}, __turn long, __role string, __text string, __tokens long"
     ).withColumn("__stretch", F.floor(F.col("__turn") / STRETCH))
 

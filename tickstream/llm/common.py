@@ -25,6 +25,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, in a session that hands Python few rows at a time: texts can be long."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return df
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only. ``lower`` does just that to texts of one byte per character, and is faster."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(

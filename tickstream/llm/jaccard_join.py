@@ -42,7 +42,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstream.llm.common import broadcast_if_small, connected_components, materialize, split_into_cells, whole_cells
+from tickstream.llm.common import broadcast_if_small, connected_components, in_small_batches, materialize, split_into_cells, whole_cells
 from tickstream.llm.shingles import scramble, shingle_sets
 
 BAND_RATIO = 1.6
@@ -54,6 +54,7 @@ DOCS_PER_TASK = 4_000
 TEXTS = 500  # texts at a time
 SKETCH_BITS = 2048
 ROWS_AT_ONCE = 64
+KEYS_AT_ONCE = 400_000  # held by a task before it passes them on
 
 
 @dataclass(frozen=True)
@@ -166,30 +167,36 @@ def _index(docs: DataFrame, similarity: int, tasks: int) -> DataFrame:
             yield number, kind, rows[part].T.tobytes()  # by column and set: that compresses well
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents, keys = [np.zeros((0, 3), np.int64)], [np.zeros((0, 3), np.int64)]
+        documents, keys, held = [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
-                known = set()
                 for doc_id, members in zip(part.column(0).to_pylist(), shingle_sets(part.column(1).to_pylist())):
-                    name = np.array([members.size], np.uint64)
-                    name = int(scramble(name + scramble(members).sum(dtype=np.uint64)).view(np.int64)[0])
-                    documents.append(np.array([[doc_id, name, len(members)]], np.int64))
-                    if len(members) and name not in known:
-                        known.add(name)
+                    name = int(scramble(scramble(members).sum(dtype=np.uint64, keepdims=True) + np.uint64(members.size)).view(np.int64)[0])
+                    documents.append((doc_id, name, len(members)))
+                    if len(members):
                         keys.append(np.insert(index_keys(members, similarity), 1, name, axis=1))
-        documents, keys = np.concatenate(documents), np.concatenate(keys)
+                        held += len(keys[-1])
+                if held > KEYS_AT_ONCE:
+                    yield packed(documents, keys)
+                    documents, keys, held = [], [], 0
+        if documents:
+            yield packed(documents, keys)
+
+    def packed(documents: list[tuple[int, int, int]], keys: list[np.ndarray]) -> pa.RecordBatch:
+        documents = np.array(documents, np.int64)
+        keys = np.concatenate([np.zeros((0, 3), np.int64), *keys])
         keys = keys[np.lexsort((keys[:, 1], keys[:, 0]))]
         # Of sets that share a key here, one goes on under it; that they share it is passed on as it is.
-        first = np.r_[True, keys[1:, 0] != keys[:-1, 0]] if len(keys) else np.zeros(0, bool)
+        first = np.r_[True, keys[1:, 0] != keys[:-1, 0]][: len(keys)]
         together = _shared(keys)
         rows = [
             *blobs(documents, 0, np.arange(len(documents)) // 500 % tasks),
             *blobs(together, 1, np.arange(len(together)) // 500 % tasks),
             *blobs(keys[first], 2, keys[first][:, 0] % tasks),
         ]
-        columns = list(zip(*rows)) or [()] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["task", "kind", "rows"])
+        types = (pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["task", "kind", "rows"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = {}
@@ -207,7 +214,7 @@ def _index(docs: DataFrame, similarity: int, tasks: int) -> DataFrame:
         columns = [pa.array(np.full(len(rows), kind == 1)), *(pa.array(np.ascontiguousarray(c)) for c in rows.T)]
         return pa.RecordBatch.from_arrays(columns, ["is_key", "a", "b", "c"])
 
-    blobs_by_task = docs.mapInArrow(gather, "task long, kind long, rows binary").repartition(tasks, "task")
+    blobs_by_task = in_small_batches(docs).mapInArrow(gather, "task long, kind long, rows binary").repartition(tasks, "task")
     return blobs_by_task.mapInArrow(merge, "is_key boolean, a long, b long, c long")
 
 

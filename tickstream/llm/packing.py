@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstream.llm.common import materialize
+from tickstream.llm.common import in_small_batches, materialize
 from tickstream.llm.tokens import ids_by_word
 
 CAPACITY = 4096
@@ -76,7 +76,7 @@ def token_pieces(
 
     schema = f"`{id_col}` {id_type}, {PIECE}" + (", ids array<int>" if with_ids else "")
     names = [id_col, "piece", "start", "length", "ids_crc32"] + (["ids"] if with_ids else [])
-    return rows.mapInArrow(cut, schema)
+    return in_small_batches(rows).mapInArrow(cut, schema)
 
 
 def fit_patterns(coarse: np.ndarray) -> list[tuple[tuple[int, ...], int]]:

@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.llm.common import in_small_batches
+
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -142,4 +144,4 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     rows = docs.select(F.col(id_col), F.col(text_col))
     kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(scan, f"`{id_col}` {kind}, {', '.join(f'{c} long' for c in counts)}, base_sha256 string, spans string")
+    return in_small_batches(rows).mapInArrow(scan, f"`{id_col}` {kind}, {', '.join(f'{c} long' for c in counts)}, base_sha256 string, spans string")

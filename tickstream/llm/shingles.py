@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 
 WORDS = 5
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _JOIN = np.uint64(0xD6E8FEB86659FD93)
@@ -45,7 +45,7 @@ def _word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     space = _IS_SPACE[raw]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edge[::2], edge[1::2]
-    size = 1 << max(20, int(len(raw)).bit_length())
+    size = 1 << max(19, int(len(raw)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(np.where(space, np.uint64(0), (_LOWER[raw].astype(np.uint64) + np.uint64(1)) * up[: len(raw)]), out=sums[1:])

@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 1_500_000  # words kept in a task's memory, about 200 MB; then it starts anew
+MAX_WORDS = 800_000  # words kept in a task's memory, about 160 MB; then it starts anew
 
 
 @cache

@@ -29,9 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickstream.llm.common import in_small_batches
+
 WORDS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 6)  # letters of a word's beginning
 FOLDS = 4
+TEXTS = 100  # scored at a time
 MIN_TEXTS = 5  # texts a word must occur in
 MIN_CHI2 = 25.0  # about one chance in two million for a word unrelated to the category
 RIDGE = 1.0
@@ -174,9 +177,10 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], text_col: str = "text
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [predict_chain(chain, batch.column(place).slice(i, 500).to_pylist()) for i in range(0, batch.num_rows, 500)]
+            texts = batch.column(place)
+            parts = [predict_chain(chain, texts.slice(i, TEXTS).to_pylist()) for i in range(0, len(texts), TEXTS)]
             found = np.concatenate(parts) if parts else np.zeros((0, len(names)))
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found.T)], columns)
 
     schema = StructType([*kept.schema.fields, *[StructField(name, DoubleType()) for name in names]])
-    return kept.mapInArrow(score, schema)
+    return in_small_batches(kept).mapInArrow(score, schema)
