@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,6 +12,7 @@ from tests import pyoracle as po
 from tests.conftest import sample
 from tests.rows import diff, plain, python_rows, spark_rows
 from tickstream.plans import stores
+from tickstream.sources.stores import copy_bar_store, read_bar_store, upsert_bars
 
 
 def widened(rows, bucket):
@@ -85,3 +88,33 @@ def test_feed_bars_batch(spark):
     want += [("hour_bar_store", *r) for r in po.bars(trades, po.hour_floor)]
     got = spark_rows(stores.feed_bars_batch(spark, path))
     assert got == python_rows(want), diff(got, python_rows(want))
+
+
+def test_readers_find_all_bars_while_others_are_written(spark):
+    path = tempfile.mkdtemp(prefix="store-") + "/minutes"
+    schema = "symbol string, minute timestamp, num_transactions long, total_volume long"
+
+    def bars(volume):
+        return spark.createDataFrame([("ETHUSD", dt.datetime(2024, 1, 1, 10, m), 1, volume) for m in range(50)], schema)
+
+    upsert_bars(spark, bars(0), path, "minute")
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(lambda: [upsert_bars(spark, bars(n), path, "minute") for n in range(1, 16)])
+        while not writer.done():
+            assert read_bar_store(spark, path, "minute").count() == 50
+        writer.result()
+    assert {r.total_volume for r in read_bar_store(spark, path, "minute").collect()} == {15}
+    copy_bar_store(spark, path, path + "-new", "minute")
+    assert spark.read.parquet(path + "-new").count() == 50
+    assert spark_rows(read_bar_store(spark, path + "-new", "minute")) == spark_rows(read_bar_store(spark, path, "minute"))
+
+
+def test_hours_with_absurd_sizes(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    huge = 2**63 - 1
+    trades = [("ETHUSD", dt.datetime(2024, 1, 1, 10, m), size) for m, size in ((0, huge), (0, huge), (1, -huge), (2, 5))]
+    frame = spark.createDataFrame(trades, "symbol string, made_at timestamp, size long")
+    stores.upsert_both(spark, frame, f"{root}/minutes", f"{root}/hours")
+    minutes = {r.minute.minute: r.total_volume for r in read_bar_store(spark, f"{root}/minutes", "minute").collect()}
+    assert minutes == {0: None, 1: -huge, 2: 5}
+    assert [r.total_volume for r in read_bar_store(spark, f"{root}/hours", "hour").collect()] == [None]

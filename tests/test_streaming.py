@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from tickstream.sources.stores import read_bar_store, read_price_cache_store
-from tickstream.sources.streams import stream_feed_frames, stream_trade_records
+from tickstream.sources.streams import kafka_source_options, stream_feed_frames, stream_trade_records
 from tickstream.streaming import bars as bar_streams
 from tickstream.streaming import feed as feed_streams
 
@@ -105,3 +105,14 @@ def test_price_stream_keeps_last_arrival(spark):
     feed_streams.start_latest_price_stream(frames, cache, f"{root}/ck", trigger=AVAILABLE_NOW).awaitTermination()
     got = {r.cache_key: r.price_text for r in read_price_cache_store(spark, cache).collect()}
     assert got == {"ETHUSD_Buy": "nan", "ETHUSD_Sell": "2.0", "ETHUSD_BUY": "5.0"}
+
+
+def test_kafka_source_options():
+    options = kafka_source_options("host:9092", "trades", 1000)
+    assert options == {
+        "kafka.bootstrap.servers": "host:9092",
+        "subscribe": "trades",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "1000",
+    }
+    assert "maxOffsetsPerTrigger" not in kafka_source_options("host:9092", "trades")

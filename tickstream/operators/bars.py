@@ -19,14 +19,13 @@ MINUTE = "1 minute"
 HOUR = "1 hour"
 
 
-def bars(trades: DataFrame, width: str, bucket: str) -> DataFrame:
-    """Bars of ``width`` over trades ``(made_at, symbol, size, ...)``: ``(symbol, bucket, n, volume)``."""
+def bar_sums(trades: DataFrame, width: str, bucket: str) -> DataFrame:
+    """Bars of ``width`` with volumes of up to 38 digits, which further sums can build on."""
     return (
         trades.groupBy("symbol", F.window("made_at", width).alias("_window"))
         .agg(
             F.count(F.lit(1)).alias("num_transactions"),
-            # Summed beyond 64 bits, so that absurd sizes give a null volume and not a failed job.
-            F.sum(F.col("size").cast("decimal(38,0)")).try_cast("bigint").alias("total_volume"),
+            F.sum(F.col("size").cast("decimal(38,0)")).alias("total_volume"),
         )
         .select(
             "symbol",
@@ -37,6 +36,16 @@ def bars(trades: DataFrame, width: str, bucket: str) -> DataFrame:
     )
 
 
+def in_64_bits(sums: DataFrame) -> DataFrame:
+    """Bars with volumes as 64-bit numbers; absurd ones become null and do not fail the job."""
+    return sums.withColumn("total_volume", F.col("total_volume").try_cast("bigint"))
+
+
+def bars(trades: DataFrame, width: str, bucket: str) -> DataFrame:
+    """Bars of ``width`` over trades ``(made_at, symbol, size, ...)``: ``(symbol, bucket, n, volume)``."""
+    return in_64_bits(bar_sums(trades, width, bucket))
+
+
 def minute_bars(trades: DataFrame) -> DataFrame:
     return bars(trades, MINUTE, "minute")
 
@@ -77,7 +86,7 @@ def hours_from_minutes(minute_bars: DataFrame) -> DataFrame:
         minute_bars.groupBy("symbol", F.window("minute", HOUR).start.alias("hour"))
         .agg(
             F.sum("num_transactions").cast("bigint").alias("num_transactions"),
-            F.sum("total_volume").cast("bigint").alias("total_volume"),
+            F.sum(F.col("total_volume").cast("decimal(38,0)")).try_cast("bigint").alias("total_volume"),
         )
     )
 

@@ -217,8 +217,7 @@ def report_snapshot(
 
     One row per report row: ``(report, symbol, bucket, num_transactions,
     total_volume, rank, buy_price, sell_price)``, with null where a report has
-    no such column. A store that is being written may lack the partitions that the
-    write replaces; read it between the writes.
+    no such column. The stores may be written at the same time.
     """
     from tickstream.operators.prices import current_price
 

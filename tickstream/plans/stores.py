@@ -6,9 +6,8 @@ filled from the snapshot table of the same name in ``tables_dir``, the bars
 and prices an earlier deployment left behind; an existing store is used as
 it is. Each job returns what the stores hold after it ran.
 
-Valid trades feed two aggregations (minute and hour bars), so they are
-parsed once and materialised in the shared checkpoint folder rather than
-parsed twice.
+Jobs that write both bar stores read the trades once: they keep the minute
+bars, and sum the hours up from them.
 """
 
 from __future__ import annotations
@@ -19,11 +18,8 @@ from tickstream.operators import bars as bar_ops
 from tickstream.operators import frames as frame_ops
 from tickstream.operators import prices as price_ops
 from tickstream.operators import records as record_ops
-from tickstream.session import ensure_utc, new_run_dir, work_root
+from tickstream.session import ensure_utc, new_run_dir
 from tickstream.sources.stores import (
-    create_bar_store,
-    load_bar_store,
-    load_price_cache,
     path_exists,
     read_bar_store,
     read_price_cache_store,
@@ -53,9 +49,9 @@ def open_bar_store(spark: SparkSession, tables_dir: str, store_dir: str, store:
     path = f"{store_dir}/{store}"
     if not path_exists(spark, path):
         if store == MINUTE_STORE:
-            load_bar_store(spark, read_minute_bar_store(spark, tables_dir), path, "minute")
+            upsert_bars(spark, read_minute_bar_store(spark, tables_dir), path, "minute")
         else:
-            load_bar_store(spark, read_hour_bar_store(spark, tables_dir), path, "hour")
+            upsert_bars(spark, read_hour_bar_store(spark, tables_dir), path, "hour")
     return path
 
 
@@ -63,7 +59,7 @@ def open_price_cache(spark: SparkSession, tables_dir: str, store_dir: str) -> st
     """Path of the price cache under ``store_dir``, filled from its snapshot if new."""
     path = f"{store_dir}/{PRICE_CACHE}"
     if not path_exists(spark, path):
-        load_price_cache(spark, read_price_cache(spark, tables_dir), path)
+        upsert_price_cache(spark, read_price_cache(spark, tables_dir), path)
     return path
 
 
@@ -74,10 +70,12 @@ def read_stores(spark: SparkSession, minute_path: str, hour_path: str) -> DataFr
     return minutes.unionByName(hours)
 
 
-def _topic_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work_root(spark)
-    parsed = record_ops.parse_records(read_trade_records(spark, tables_dir))
-    return record_ops.valid_trades(parsed).select("made_at", "symbol", "size").checkpoint(eager=True)
+def upsert_both(spark: SparkSession, trades: DataFrame, minute_path: str, hour_path: str) -> None:
+    """Merge the minute and hour bars of ``trades`` into their stores."""
+    minutes = bar_ops.bar_sums(trades, bar_ops.MINUTE, "minute").persist()
+    upsert_bars(spark, bar_ops.in_64_bits(minutes), minute_path, "minute")
+    upsert_bars(spark, bar_ops.hours_from_minutes(minutes), hour_path, "hour")
+    minutes.unpersist()
 
 
 def minute_bar_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -106,9 +104,8 @@ def bar_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = N
     root = _store_dir(spark, store_dir, "bar_backfill")
     minute_path = open_bar_store(spark, tables_dir, root, MINUTE_STORE)
     hour_path = open_bar_store(spark, tables_dir, root, HOUR_STORE)
-    trades = _topic_trades(spark, tables_dir)
-    upsert_bars(spark, bar_ops.minute_bars(trades), minute_path, "minute")
-    upsert_bars(spark, bar_ops.hour_bars(trades), hour_path, "hour")
+    trades = record_ops.valid_trades(record_ops.parse_records(read_trade_records(spark, tables_dir)))
+    upsert_both(spark, trades, minute_path, hour_path)
     return read_stores(spark, minute_path, hour_path)
 
 
@@ -125,8 +122,7 @@ def price_cache_upsert(spark: SparkSession, tables_dir: str, store_dir: str | No
 def archive_bar_rebuild(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild both bar tables from an archive that holds some records several times.
 
-    A record is known by its place in the topic and counts once. Hours are rolled up
-    from the minutes, so the archive is read once.
+    A record is known by its place in the topic and counts once.
     """
     ensure_utc(spark)
     root = _store_dir(spark, store_dir, "archive_bar_rebuild")
@@ -134,8 +130,7 @@ def archive_bar_rebuild(spark: SparkSession, tables_dir: str, store_dir: str | N
     trades = record_ops.valid_trades(record_ops.parse_records(records)).drop("side", "price")
     once = trades.dropDuplicates(["topic_partition", "record_offset"])
     minute_path, hour_path = f"{root}/{MINUTE_STORE}", f"{root}/{HOUR_STORE}"
-    load_bar_store(spark, bar_ops.minute_bars(once), minute_path, "minute")
-    load_bar_store(spark, bar_ops.hours_from_minutes(read_bar_store(spark, minute_path, "minute")), hour_path, "hour")
+    upsert_both(spark, once, minute_path, hour_path)
     return read_stores(spark, minute_path, hour_path)
 
 
@@ -147,18 +142,10 @@ def feed_bars_batch(spark: SparkSession, tables_dir: str, store_dir: str | None
     """
     ensure_utc(spark)
     root = _store_dir(spark, store_dir, "feed_bars_batch")
-    work_root(spark)
     frames = read_feed_frames(spark, tables_dir)
     frame_ops.rejected_frames(frames).write.mode("overwrite").parquet(f"{root}/quarantine_frames")
     published = frame_ops.publish_records(frame_ops.subscribed(frame_ops.frames_to_trades(frames)))
-    trades = (
-        record_ops.valid_trades(record_ops.parse_records(published))
-        .select("made_at", "symbol", "size")
-        .checkpoint(eager=True)
-    )
+    trades = record_ops.valid_trades(record_ops.parse_records(published))
     minute_path, hour_path = f"{root}/{MINUTE_STORE}", f"{root}/{HOUR_STORE}"
-    create_bar_store(spark, minute_path, "minute")
-    create_bar_store(spark, hour_path, "hour")
-    upsert_bars(spark, bar_ops.minute_bars(trades), minute_path, "minute")
-    upsert_bars(spark, bar_ops.hour_bars(trades), hour_path, "hour")
+    upsert_both(spark, trades, minute_path, hour_path)
     return read_stores(spark, minute_path, hour_path)

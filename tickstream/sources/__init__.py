@@ -1,10 +1,10 @@
 """Readers and keyed stores: batch tables, streams, bar stores and the price cache."""
 
 from tickstream.sources.stores import (
+    copy_bar_store,
+    copy_price_cache,
     create_bar_store,
     create_price_cache,
-    load_bar_store,
-    load_price_cache,
     read_bar_store,
     read_price_cache_store,
     upsert_bars,
@@ -13,6 +13,7 @@ from tickstream.sources.stores import (
 from tickstream.sources.streams import (
     file_stream,
     stream_feed_frames,
+    stream_kafka_feed_frames,
     stream_kafka_trade_records,
     stream_trade_records,
 )
@@ -28,11 +29,11 @@ from tickstream.sources.tables import (
 )
 
 __all__ = [
+    "copy_bar_store",
+    "copy_price_cache",
     "create_bar_store",
     "create_price_cache",
     "file_stream",
-    "load_bar_store",
-    "load_price_cache",
     "read_bar_store",
     "read_bar_table",
     "read_feed_frames",
@@ -42,6 +43,7 @@ __all__ = [
     "read_price_cache_store",
     "read_trade_records",
     "stream_feed_frames",
+    "stream_kafka_feed_frames",
     "stream_kafka_trade_records",
     "stream_trade_records",
     "table_path",

@@ -1,34 +1,35 @@
 """Keyed stores on Parquet: the two bar stores and the price cache.
 
-A bar store is a Parquet table partitioned by ``bar_date`` (the UTC date of
-the bucket) and keyed by ``(symbol, bucket)``. Writing bars is an upsert: a
-written bar replaces the stored row of its key and never adds to it, so a
-replayed micro-batch or a re-run backfill is harmless.
-
-The upsert reads only the partitions the new bars touch, drops the stored
-rows whose key is being rewritten (an anti join on the key), appends the new
-bars and overwrites just those partitions (dynamic partition overwrite).
-The new bars are cached for the write, because they are read twice (for the
-touched dates and for the merge). The commit assumes a single writer per store; with a
-transactional table format the same function would be a ``MERGE INTO``.
-
-The price cache is keyed by ``cache_key`` and spread over a fixed number of
-hash buckets, so a merge rewrites only the buckets it touches.
+A bar store is partitioned by ``bar_date`` (the UTC date of the bucket) and keyed by
+``(symbol, bucket)``; the price cache is keyed by ``cache_key``. Writing is an upsert:
+a written row replaces the stored row of its key and never adds to it, so a replayed
+micro-batch or a re-run backfill is harmless.
+
+An upsert writes only its own rows, stamped with the time of the write, and leaves
+the stored files alone. Readers take the latest row of each key. So a write costs as
+much as its batch, however large the store is, and a reader or a crash in the middle
+of a write finds every row that was stored before. Each store has one writer at a
+time, whose clock must not run backwards between writes.
+
+Replaced rows stay on disk until ``copy_bar_store`` or ``copy_price_cache`` writes
+the latest rows to a new store, in larger files. Run that from time to time, as for
+any table that streams write to.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tickstream.schemas import PRICE_CACHE, bar_schema
 from tickstream.session import ensure_utc
 from tickstream.sources.tables import widen_bars
 
 PARTITION_COLUMN = "bar_date"
-CACHE_BUCKET_COLUMN = "key_bucket"
-CACHE_BUCKETS = 16
+WRITTEN = "written_us"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -39,44 +40,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def store_schema(bucket: str) -> StructType:
-    return StructType(bar_schema(bucket).fields + [StructField(PARTITION_COLUMN, DateType())])
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(WRITTEN, F.lit(time.time_ns() // 1000))
 
 
-def _with_partition(bars: DataFrame, bucket: str) -> DataFrame:
-    return widen_bars(bars, bucket).withColumn(PARTITION_COLUMN, F.to_date(F.col(bucket)))
+def _latest(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*[F.max_by(name, WRITTEN).alias(name) for name in values])
 
 
-def _write_partitions(frame: DataFrame, path: str, partition_column: str) -> None:
-    (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path)
+def _bar_file_schema(bucket: str) -> StructType:
+    return StructType(
+        bar_schema(bucket).fields + [StructField(WRITTEN, LongType()), StructField(PARTITION_COLUMN, DateType())]
     )
 
 
 def create_bar_store(spark: SparkSession, path: str, bucket: str) -> None:
     """Create an empty bar store at ``path`` unless one exists."""
     if not path_exists(spark, path):
-        spark.createDataFrame([], store_schema(bucket)).write.partitionBy(PARTITION_COLUMN).parquet(path)
+        spark.createDataFrame([], _bar_file_schema(bucket)).write.partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_bar_store(spark: SparkSession, path: str, bucket: str) -> DataFrame:
-    """All rows of a bar store, with the ``bar_date`` partition column."""
-    return spark.read.schema(store_schema(bucket)).parquet(path)
-
-
-def load_bar_store(spark: SparkSession, bars: DataFrame, path: str, bucket: str) -> None:
-    """Fill a new or empty store from an existing bar table (one row per key).
-
-    Used to move bars kept elsewhere (an export of an earlier store) into a
-    store that upserts can then maintain.
-    """
-    ensure_utc(spark)
-    create_bar_store(spark, path, bucket)
-    rows = _with_partition(bars, bucket)
-    _write_partitions(rows, path, PARTITION_COLUMN)
+    """The bars of a store, one per ``(symbol, bucket)``, with the ``bar_date`` partition column."""
+    rows = spark.read.schema(_bar_file_schema(bucket)).parquet(path)
+    bars = _latest(rows, ["symbol", bucket, PARTITION_COLUMN], ["num_transactions", "total_volume"])
+    return bars.select(*bar_schema(bucket).names, PARTITION_COLUMN)
 
 
 def upsert_bars(spark: SparkSession, bars: DataFrame, path: str, bucket: str) -> None:
@@ -87,65 +75,36 @@ def upsert_bars(spark: SparkSession, bars: DataFrame, path: str, bucket: str) ->
     """
     ensure_utc(spark)
     create_bar_store(spark, path, bucket)
-    fresh = _with_partition(bars, bucket).persist()
-    touched = [row[0] for row in fresh.select(PARTITION_COLUMN).distinct().collect()]
-    if not touched:
-        fresh.unpersist()
-        return
-    key = ["symbol", bucket]
-    kept = (
-        read_bar_store(spark, path, bucket)
-        .where(F.col(PARTITION_COLUMN).isin(touched))
-        .join(fresh.select(*key), key, "left_anti")
-    )
-    _write_partitions(kept.unionByName(fresh), path, PARTITION_COLUMN)
-    fresh.unpersist()
+    rows = _stamped(widen_bars(bars, bucket)).withColumn(PARTITION_COLUMN, F.to_date(F.col(bucket)))
+    rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+
 
+def copy_bar_store(spark: SparkSession, path: str, new_path: str, bucket: str) -> None:
+    """Write the bars of the store at ``path`` to a new store, without the replaced rows."""
+    upsert_bars(spark, read_bar_store(spark, path, bucket).drop(PARTITION_COLUMN), new_path, bucket)
 
-def bucket_of_key(key: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(CACHE_BUCKETS)).cast(IntegerType())
+
+def _cache_file_schema() -> StructType:
+    return StructType(PRICE_CACHE.fields + [StructField(WRITTEN, LongType())])
 
 
 def create_price_cache(spark: SparkSession, path: str) -> None:
     """Create an empty price cache at ``path`` unless one exists."""
     if not path_exists(spark, path):
-        schema = StructType(PRICE_CACHE.fields + [StructField(CACHE_BUCKET_COLUMN, IntegerType())])
-        spark.createDataFrame([], schema).write.partitionBy(CACHE_BUCKET_COLUMN).parquet(path)
+        spark.createDataFrame([], _cache_file_schema()).write.parquet(path)
 
 
 def read_price_cache_store(spark: SparkSession, path: str) -> DataFrame:
     """All ``(cache_key, price_text)`` entries of a price cache."""
-    schema = StructType(PRICE_CACHE.fields + [StructField(CACHE_BUCKET_COLUMN, IntegerType())])
-    return spark.read.schema(schema).parquet(path).select("cache_key", "price_text")
+    return _latest(spark.read.schema(_cache_file_schema()).parquet(path), ["cache_key"], ["price_text"])
 
 
 def upsert_price_cache(spark: SparkSession, entries: DataFrame, path: str) -> None:
     """Overwrite the cache entries named in ``entries`` (one row per ``cache_key``), keep the rest."""
     create_price_cache(spark, path)
-    fresh = (
-        entries.select("cache_key", "price_text")
-        .withColumn(CACHE_BUCKET_COLUMN, bucket_of_key(F.col("cache_key")))
-        .persist()
-    )
-    touched = [row[0] for row in fresh.select(CACHE_BUCKET_COLUMN).distinct().collect()]
-    if not touched:
-        fresh.unpersist()
-        return
-    schema = StructType(PRICE_CACHE.fields + [StructField(CACHE_BUCKET_COLUMN, IntegerType())])
-    kept = (
-        spark.read.schema(schema)
-        .parquet(path)
-        .where(F.col(CACHE_BUCKET_COLUMN).isin(touched))
-        .join(fresh.select("cache_key"), "cache_key", "left_anti")
-    )
-    _write_partitions(kept.unionByName(fresh), path, CACHE_BUCKET_COLUMN)
-    fresh.unpersist()
+    _stamped(entries.select("cache_key", "price_text")).write.mode("append").parquet(path)
 
 
-def load_price_cache(spark: SparkSession, entries: DataFrame, path: str) -> None:
-    """Fill a new or empty price cache from an existing ``(cache_key, price_text)`` table."""
-    create_price_cache(spark, path)
-    rows = entries.select("cache_key", "price_text").withColumn(
-        CACHE_BUCKET_COLUMN, bucket_of_key(F.col("cache_key"))
-    )
-    _write_partitions(rows, path, CACHE_BUCKET_COLUMN)
+def copy_price_cache(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the entries of the cache at ``path`` to a new cache, without the replaced ones."""
+    upsert_price_cache(spark, read_price_cache_store(spark, path), new_path)

@@ -48,19 +48,34 @@ def stream_trade_records(spark: SparkSession, path: str, **options) -> DataFrame
     return file_stream(spark, path, TRADE_RECORDS, **options)
 
 
+def kafka_source_options(
+    bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
+) -> dict[str, str]:
+    """Options to read a Kafka topic from the earliest offset."""
+    options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": "earliest"}
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
+
+
+def stream_kafka_feed_frames(
+    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
+) -> DataFrame:
+    """Raw frames read from a Kafka topic of one partition, whose offsets are their order of arrival."""
+    options = kafka_source_options(bootstrap_servers, topic, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load().select(
+        F.col("offset").alias("frame_seq"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("frame"),
+    )
+
+
 def stream_kafka_trade_records(
     spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
 ) -> DataFrame:
     """The trade topic read from Kafka from the earliest offset."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-    )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return reader.load().select(
+    options = kafka_source_options(bootstrap_servers, topic, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load().select(
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("record_offset"),
         F.col("timestamp").alias("published_at"),

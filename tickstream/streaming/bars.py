@@ -125,9 +125,13 @@ def start_bar_files(
     lateness: str,
     bucket: str,
     trigger: dict | None = None,
+    emit_when_idle: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start one bar stream that appends every emitted bar to Parquet files (exactly once)."""
+    """Start one bar stream that appends every emitted bar to Parquet files (exactly once).
+
+    ``emit_when_idle`` and ``state_partitions`` are those of ``start_bar_upserts``.
+    """
     writer = (
         bar_stream(records, width, lateness, bucket)
         .writeStream.outputMode("append")
@@ -135,7 +139,7 @@ def start_bar_files(
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, records.sparkSession, trigger, state_partitions)
+    return _start(writer, records.sparkSession, trigger, state_partitions, None if emit_when_idle else "false")
 
 
 def _interval_micros(spark: SparkSession, interval: str) -> int:

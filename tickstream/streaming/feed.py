@@ -70,16 +70,17 @@ def start_publisher(
     checkpoint: str,
     symbols: tuple[str, ...] = frame_ops.SUBSCRIBED_SYMBOLS,
     trigger: dict | None = None,
-    topic_partitions: int | None = None,
+    kafka: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append one record ``(frame_seq, position, value)`` per subscribed trade to the topic folder.
 
-    ``topic_partitions`` fixes how many files each batch adds, as a topic
-    fixes its partition count; by default one per input partition.
+    With ``kafka``, the options of Spark's Kafka sink (``kafka.bootstrap.servers`` and ``topic``),
+    the values go to that topic instead, each at least once.
     """
     records = frame_ops.publish_records(frame_ops.subscribed(frame_ops.frames_to_trades(frames), symbols))
-    if topic_partitions:
-        records = records.coalesce(topic_partitions)
+    if kafka:
+        writer = records.select("value").writeStream.format("kafka").options(**kafka)
+        return _with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
     return _with_trigger(
         records.writeStream.outputMode("append")
         .format("parquet")
@@ -112,11 +113,11 @@ def start_feed_ingest(
     symbols: tuple[str, ...] = frame_ops.SUBSCRIBED_SYMBOLS,
     trigger: dict | None = None,
     state_partitions: int | None = None,
-    topic_partitions: int | None = None,
+    kafka: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Start the feed reader's three queries: publish, quarantine and prices."""
     return [
-        start_publisher(frames, topic_path, f"{checkpoint_root}/publish", symbols, trigger, topic_partitions),
+        start_publisher(frames, topic_path, f"{checkpoint_root}/publish", symbols, trigger, kafka),
         start_quarantine(frames, quarantine_path, f"{checkpoint_root}/quarantine", trigger),
         start_latest_price_stream(
             frames, cache_path, f"{checkpoint_root}/prices", symbols, trigger, state_partitions
