@@ -116,3 +116,15 @@ def test_kafka_source_options():
         "maxOffsetsPerTrigger": "1000",
     }
     assert "maxOffsetsPerTrigger" not in kafka_source_options("host:9092", "trades")
+
+
+def test_bar_streams_end_together(spark):
+    root = tempfile.mkdtemp(prefix="together-")
+    glob = land(spark, f"{root}/landing", TRACE[:1], record, SCHEMA)
+    queries = bar_streams.start_bar_aggregation(
+        stream_trade_records(spark, glob), f"{root}/minutes", f"{root}/hours", f"{root}/ck", state_partitions=2
+    )
+    queries[1].processAllAvailable()
+    queries[1].stop()
+    bar_streams.run_together(queries)
+    assert not any(query.isActive for query in queries)

@@ -3,6 +3,7 @@
 from tickstream.streaming.bars import (
     bar_stream,
     read_late_trades,
+    run_together,
     start_bar_aggregation,
     start_bar_files,
     start_bar_upserts,
@@ -18,6 +19,7 @@ from tickstream.streaming.feed import (
 __all__ = [
     "bar_stream",
     "read_late_trades",
+    "run_together",
     "start_bar_aggregation",
     "start_bar_files",
     "start_bar_upserts",

@@ -18,6 +18,8 @@ values, so delivery is effectively exactly-once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -117,6 +119,18 @@ def start_bar_aggregation(
     return minutes, hours
 
 
+def run_together(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of the queries ends, and stop the others. Raises the error that ended it, if any."""
+    try:
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(1)
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        query.awaitTermination()
+
+
 def start_bar_files(
     records: DataFrame,
     out_path: str,
