@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.conftest import sample
 from tickstream.llm import chat, exact_copies, mixing, packing, queries, toxicity, url_filter
 from tickstream.llm.common import connected_components
+from tickstream.llm.tokens import ids_by_word, tokenizer
 
 FOLDERS = ["sf0.01", "odd"]
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -128,6 +129,16 @@ def test_packed_documents(spark, folder):
     assert len(sequences) <= 1.01 * sum(r.length for r in rows) / 4096 + 1
 
 
+def test_token_ids_by_word_are_those_of_whole_texts():
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    # Made-up texts: separators, combining marks and control strings in odd places.
+    parts = ["Don't", "x9", " ", "\t\n", "\x1c", "\x1f ", "\x85", "\xa0", "\u2028", "\u0301", "é", "中文", "<|endoftext|>", "-_."]
+    rng = np.random.default_rng(5)
+    texts = ["", " ", *("".join(rng.choice(parts, rng.integers(1, 20))) for _ in range(500))]
+    want = [np.array(tokenizer(path).encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert [ids for at in range(0, len(texts), 50) for ids in ids_by_word(path, texts[at : at + 50])] == want
+
+
 def test_packing_plans_take_every_piece():
     rng = np.random.default_rng(0)
     for lengths in (rng.integers(1, 4097, 3000), np.full(77, 2048), np.full(9, 2049), np.array([4096]), np.ones(5000, int)):

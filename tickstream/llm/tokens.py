@@ -8,12 +8,16 @@ words in a row, so ids are kept by word.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+# str.split also splits at these characters; for a tokenizer they belong to words.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+WORDS = re.compile(r"[\S\x1c-\x1f]+")
 MAX_WORDS = 800_000  # words kept in a task's memory, about 160 MB; then it starts anew
 
 
@@ -36,7 +40,7 @@ def ids_by_word(path: str, texts: list[str]) -> Iterator[bytes]:
     known = _word_ids(path)
     if len(known) > MAX_WORDS:
         known.clear()
-    words = [text.split() for text in texts]
+    words = [WORDS.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
     new = list(set().union(*words).difference(known))
     if new:
         # One text of all new words; the place of each token tells whose it is.
