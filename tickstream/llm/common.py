@@ -19,9 +19,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there.
 
-    Later steps then neither recompute it nor depend on the executors that made it.
+    Later steps then neither recompute it nor depend on the executors that made it. So nothing
+    needs the shuffle files of earlier steps any more. Spark removes them once the JVM has collected
+    the plans they belong to, which is asked for here: a large driver heap could take hours to fill,
+    and the executors' disks less.
     """
     work_root(df.sparkSession)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.checkpoint()
 
 
