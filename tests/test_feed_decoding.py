@@ -46,6 +46,36 @@ def test_frames_to_trades(spark, folder):
     check(batch.frames_to_trades(spark, path), po.frames_to_trades(frames))
 
 
+def test_feed_quality_daily(spark, folder):
+    path, frames, _ = folder
+    day = {f["frame_seq"]: f["received_at"].date() for f in frames}
+    text = {f["frame_seq"]: f["frame"] for f in frames}
+    decoded, trades = po.frames_decode(frames), po.frames_to_trades(frames)
+    trade_seqs = [d[0] for d in decoded if d[2] == "trade"]
+    first = {}
+    for seq in sorted(text):
+        first.setdefault(text[seq], seq)
+    days = {d: [0] * 9 for d in day.values()}
+
+    def count(column, seqs):
+        for seq in seqs:
+            days[day[seq]][column] += 1
+
+    count(0, text)
+    count(1, [r[0] for r in po.frames_rejected(frames)])
+    count(2, trade_seqs)
+    count(3, [d[0] for d in decoded if d[2] != "trade"])
+    count(4, [seq for seq in trade_seqs if first[text[seq]] < seq])
+    for seq, _, tag, size in decoded:
+        days[day[seq]][5] += (size or 0) if tag == "trade" else 0
+    for trade in trades:
+        days[day[trade[0]]][5] -= 1
+        wanted = trade[3] in po.SUBSCRIBED
+        complete = po.parse_time(trade[2]) is not None and all(v is not None for v in trade[3:])
+        days[day[trade[0]]][6 if not wanted else 8 if complete else 7] += 1
+    check(batch.feed_quality_daily(spark, path), [(d, *counts) for d, counts in days.items()])
+
+
 def test_subscribed_trades(spark, folder):
     path, frames, _ = folder
     want = [t for t in po.frames_to_trades(frames) if t[3] in po.SUBSCRIBED]

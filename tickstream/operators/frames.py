@@ -13,6 +13,8 @@ explode), so it runs in the scan's stage with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,21 +77,21 @@ def trade_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def frames_to_trades(frames: DataFrame) -> DataFrame:
+def frames_to_trades(frames: DataFrame, frame_cols: Sequence[str] = ("frame_seq",)) -> DataFrame:
     """One row per trade in a trade frame, in array order.
 
-    Columns ``(frame_seq, position, timestamp, symbol, side, size, price)``:
+    Columns: those of the frame named in ``frame_cols``, then ``(position, timestamp, symbol, side, size, price)``:
     strings only when the JSON value is a string, ``size`` only for a JSON
     integer within 64 bits, ``price`` for any JSON number including ``NaN``.
     """
     exploded = (
         decode_frames(frames)
         .where(json_string(F.col("decoded.table")) == TRADE_TABLE)
-        .select("frame_seq", F.posexplode("decoded.data").alias("position", "element"))
+        .select(*frame_cols, F.posexplode("decoded.data").alias("position", "element"))
     )
     elements = computed_once(
         exploded,
-        ["frame_seq", "position"],
+        [*frame_cols, "position"],
         **{f"_{name}": json_member(F.col("element"), name) for name in TRADE_FIELDS},
     )
     complete = elements.where(
@@ -100,7 +102,7 @@ def frames_to_trades(frames: DataFrame) -> DataFrame:
         & F.col("_price").isNotNull()
     )
     return complete.select(
-        "frame_seq",
+        *frame_cols,
         F.col("position").cast("int").alias("position"),
         json_string(F.col("_timestamp")).alias("timestamp"),
         json_string(F.col("_symbol")).alias("symbol"),

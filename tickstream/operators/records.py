@@ -56,7 +56,8 @@ def parse_records(records: DataFrame, keep_text: bool = False) -> DataFrame:
     )
 
 
-def _all_present() -> F.Column:
+def all_present() -> F.Column:
+    """Whether a parsed record is valid: none of its five typed fields is null."""
     condition = F.lit(True)
     for name in TYPED_TRADE_FIELDS:
         condition = condition & F.col(name).isNotNull()
@@ -65,7 +66,7 @@ def _all_present() -> F.Column:
 
 def valid_trades(parsed: DataFrame) -> DataFrame:
     """Parsed records whose five typed fields are all non-null."""
-    return parsed.where(_all_present())
+    return parsed.where(all_present())
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -75,4 +76,4 @@ def rejected_records(records: DataFrame) -> DataFrame:
     bad = F.array_compact(
         F.array(*[F.when(F.col(name).isNull(), F.lit(name)) for name in TYPED_TRADE_FIELDS])
     )
-    return parsed.where(~_all_present()).select(*keys, F.col("value_text").alias("value"), bad.alias("bad_fields"))
+    return parsed.where(~all_present()).select(*keys, F.col("value_text").alias("value"), bad.alias("bad_fields"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators import bars as bar_ops
+from tickstream.operators import feed_quality
 from tickstream.operators import frames as frame_ops
 from tickstream.operators import prices as price_ops
 from tickstream.operators import records as record_ops
@@ -101,6 +102,12 @@ def latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_ops.latest_prices(frame_ops.frames_to_trades(read_feed_frames(spark, tables_dir)))
 
 
+def feed_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for every frame and trade of the feed by day: rejected, ignored, sent again, dropped or passed on."""
+    ensure_utc(spark)
+    return feed_quality.daily_feed_quality(read_feed_frames(spark, tables_dir))
+
+
 # --------------------------------------------------------------- trade topic
 
 
