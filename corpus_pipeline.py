@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickstream.llm.exact_copies import drop_exact_copies
 from tickstream.llm.jaccard_join import drop_near_copies
 from tickstream.llm.mixing import in_training_order, mix
-from tickstream.llm.packing import pack_documents
+from tickstream.llm.packing import pack_in_order
 from tickstream.llm.queries import TOXIC, documents, tokenizer_file, toxicity_chain
 from tickstream.llm.toxicity import score_toxicity
 from tickstream.session import new_run_dir
@@ -41,8 +41,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token pieces with their places in training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Token pieces with their places in training sequences, which follow the order of the files of ``docs``."""
+    return pack_in_order(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

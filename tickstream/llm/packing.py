@@ -17,6 +17,9 @@ Pieces of equal length are interchangeable. The plan says which places the first
 second, ... piece of a length takes; counting pieces within buckets of rows and
 adding up the buckets numbers them without gathering a length in one task.
 
+``pack_in_order`` keeps an order of training: it plans stretches of consecutive pieces
+one by one, each in a task of its own, and numbers their sequences one stretch after another.
+
 A null text has no tokens but the closing one. Repeated rows are packed as often
 as they occur. An empty table gives no sequences.
 """
@@ -26,7 +29,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -44,6 +47,7 @@ GRID = 32  # steps of the coarse lengths in a sequence
 FEW = 3  # pieces in a pattern
 BATCH_TEXTS = 500
 ROWS_PER_BUCKET = 20_000
+STRETCH = 5_000  # pieces that are packed together where the order matters
 
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
@@ -176,17 +180,27 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> pd.Da
     return pd.DataFrame(rows, columns=["length", "first_rank", "repeats", "first_sequence", "offset"], dtype="int64")
 
 
+def planned_places(histogram: dict[int, int], capacity: int) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function from lengths, and ranks among the pieces of that length, to sequences and offsets."""
+    plan = plan_sequences(histogram, capacity).sort_values(["length", "first_rank"])
+    starts = plan["length"].to_numpy() << 44 | plan["first_rank"].to_numpy()
+    shift = (plan["first_sequence"] - plan["first_rank"]).to_numpy()
+    offsets = plan["offset"].to_numpy()
+
+    def find(length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row = np.searchsorted(starts, length << 44 | rank, side="right") - 1
+        return rank + shift[row], offsets[row]
+
+    return find
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") -> DataFrame:
     """``pieces`` with the ``sequence_id`` each goes to and its ``offset`` there.
 
     ``pieces`` needs the columns of ``token_pieces``.
     """
     counted = pieces.groupBy("length").count().toPandas()  # a row per length, capacity rows at most
-    plan = plan_sequences(dict(zip(counted["length"].tolist(), counted["count"].tolist())), capacity)
-    plan = plan.sort_values(["length", "first_rank"])
-    starts = plan["length"].to_numpy() << 44 | plan["first_rank"].to_numpy()
-    shift = (plan["first_sequence"] - plan["first_rank"]).to_numpy()
-    offsets = plan["offset"].to_numpy()
+    find = planned_places(dict(zip(counted["length"].tolist(), counted["count"].tolist())), capacity)
 
     buckets = max(8, int(counted["count"].sum()) // ROWS_PER_BUCKET)
     keyed = pieces.withColumn("__bucket", F.pmod(F.xxhash64(id_col, "piece"), F.lit(buckets)))
@@ -198,8 +212,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") ->
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        row = np.searchsorted(starts, length.to_numpy() << 44 | rank.to_numpy(), side="right") - 1
-        return pd.DataFrame({"sequence_id": rank.to_numpy() + shift[row], "offset": offsets[row]})
+        sequence, offset = find(length.to_numpy(), rank.to_numpy())
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     return ranked.withColumn("__place", place("length", "__rank")).select(
         *[c for c in pieces.columns if c not in ("sequence_id", "offset")], "__place.sequence_id", "__place.offset"
@@ -209,3 +223,43 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") ->
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_col: str = "doc_id") -> DataFrame:
     """Cut, tokenize and pack ``docs``: one row per piece with its place. Texts are tokenized once."""
     return pack(materialize(token_pieces(docs, tokenizer_path, capacity, id_col)), capacity, id_col)
+
+
+def pack_in_order(
+    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_col: str = "doc_id", stretch: int = STRETCH
+) -> DataFrame:
+    """Like ``pack_documents``, with sequences numbered in the order of ``docs``, to within a stretch of pieces.
+
+    ``docs`` must come straight from files that one job wrote. Their order is that of the job's
+    partitions, which the file names count, and of the rows in each file.
+    """
+    file = F.col("_metadata.file_name")
+    part = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long")
+    at = F.struct(F.col(id_col).alias("id"), part.alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    pieces = materialize(token_pieces(docs.select(at.alias("at"), "text"), tokenizer_path, capacity, "at"))
+    pieces = pieces.select(F.col("at.id").alias(id_col), "piece", "start", "length", "ids_crc32", "at.part", "at.file", "at.row")
+
+    earlier = (Window.unboundedPreceding, -1)
+    files = pieces.groupBy("part", "file").count()  # a row per file
+    before = F.sum("count").over(Window.orderBy("part", "file").rowsBetween(*earlier))
+    files = files.select("file", F.coalesce(before, F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("file").orderBy("row", "piece")) - 1
+    numbered = pieces.join(files, "file").withColumn("number", F.col("before") + within).drop("part", "file", "row", "before")
+    numbered = numbered.withColumn("stretch", F.floor(F.col("number") / stretch))
+
+    def place(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("number")
+        length = rows["length"].to_numpy()
+        values, counts = np.unique(length, return_counts=True)
+        rank = pd.Series(length).groupby(length).cumcount().to_numpy()
+        sequence, offset = planned_places(dict(zip(values.tolist(), counts.tolist())), capacity)(length, rank)
+        return rows.append_column("sequence", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    kinds = ", ".join(f"`{name}` {kind}" for name, kind in numbered.dtypes)
+    packed = materialize(numbered.groupBy("stretch").applyInArrow(place, f"{kinds}, sequence long, offset long"))
+    stretches = packed.groupBy("stretch").agg((F.max("sequence") + 1).alias("sequences"))
+    first = F.sum("sequences").over(Window.orderBy("stretch").rowsBetween(*earlier))
+    stretches = stretches.select("stretch", F.coalesce(first, F.lit(0)).alias("first"))
+    return packed.join(stretches, "stretch").select(
+        id_col, "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset"
+    )
