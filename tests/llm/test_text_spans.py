@@ -129,3 +129,23 @@ def test_secrets_are_confirmed_by_structure():
     part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
     assert kinds(f"{part({'alg': 'HS256'})}.{part({'sub': 1})}.c2lnbmF0dXJl") == ["jwt"]
     assert kinds(f"{part({'a': 'HS256'})}.{part({'sub': 1})}.c2lnbmF0dXJl") == []
+
+
+def test_keys_of_any_length_and_notation():
+    # Keys with the right structure and made-up numbers.
+    oid, secret = der(6, b"\x2a\x86\x48\xce\x3d\x02\x01"), bytes(range(7, 39))
+    curve = der(6, b"\x2a\x86\x48\xce\x3d\x03\x01\x07")
+    short = der(0x30, der(2, b"\1") + der(4, secret) + der(0xA0, curve))
+    p256 = der(0x30, der(2, b"\0") + der(0x30, oid + curve) + der(4, der(0x30, der(2, b"\1") + der(4, secret))))
+    ed448 = der(0x30, der(2, b"\0") + der(0x30, der(6, b"\x2b\x65\x71")) + der(4, der(4, secret + secret[:25])))
+    rsa = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([i]) * 40) for i in range(1, 9)))
+    for key, start in ((short, "MDEC"), (p256, "MEEC"), (ed448, "MEcC"), (rsa, "MIIB")):
+        text = base64.b64encode(key).decode()
+        assert text.startswith(start)
+        lines = "\n".join(text[i : i + 64] for i in range(0, len(text), 64))
+        block = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----\n"
+        for written in (text, block, json.dumps(block), json.dumps(json.dumps(block)), json.dumps(block.replace("\n", "\r\n"))):
+            found = [written[a:b] for a, kind, b in secret_scan.find_in_text(written) if secret_scan.KINDS[kind] == "key"]
+            assert [secret_scan._decoded(x) for x in found] == [key]
+        for written in (key.hex(), key.hex().upper()):
+            assert (0, secret_scan.KINDS.index("key"), len(written)) in secret_scan.find_in_text(written)

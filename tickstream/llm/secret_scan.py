@@ -7,8 +7,9 @@ more) and a run of lower-case hex digits (16 or more).
 Encoded candidates are decoded first and reported only when the content has the
 structure of a secret:
 
-* ``key``: base64 or hex of an ASN.1 private key, whose nested lengths must add
-  up to the end, or of an OpenSSH private key, whose length-prefixed fields must;
+* ``key``: base64 or hex, in either case, of an ASN.1 private key, whose nested lengths
+  must add up to the end, or of an OpenSSH private key, whose length-prefixed fields must.
+  Line breaks in base64 may be escaped, as in JSON strings;
 * ``jwt``: a signed token whose header decodes to a JSON object naming an algorithm.
 
 Spans count code points from 0, the end excluded. A null text is empty and has
@@ -37,9 +38,12 @@ ASSIGNED = re.compile(
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# Full lines, with a shorter last one only where an END marker follows it.
+HEX_KEYS = (HEX, re.compile(r"[0-9A-F]{16,}"), re.compile(r"[0-9A-Fa-f]{16,}"))
+BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)"
+# Full lines, with a shorter last one only where an END marker follows it. The letter of an escaped break starts none.
 BASE64 = re.compile(
-    r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{40,})*(?:\r?\n[A-Za-z0-9+/]+={0,2}(?=\r?\n-----END))?={0,2}"
+    rf"(?!(?<=\\)[nr])[A-Za-z0-9+/]{{40,}}(?:{BREAK}[A-Za-z0-9+/]{{40,}})*"
+    rf"(?:{BREAK}[A-Za-z0-9+/]+={{0,2}}(?={BREAK}-----END))?={{0,2}}"
 )
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -87,7 +91,7 @@ def is_private_key(data: bytes) -> bool:
 
 
 def _decoded(text: str) -> bytes:
-    text = text.replace("\r", "").replace("\n", "").rstrip("=")
+    text = re.sub(r"\\+[rn]|[\r\n]", "", text).rstrip("=")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
@@ -111,12 +115,11 @@ def find_in_text(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 12]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    for m in HEX.finditer(text):
-        found.append((m.start(), 2, m.end()))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            found.append((m.start(), 3, m.end()))
+    found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    runs = {(m.start(), m.end()) for pattern in HEX_KEYS for m in pattern.finditer(text) if m[0].startswith("30")}
+    found += [(a, 3, b) for a, b in runs if (b - a) % 2 == 0 and is_private_key(bytes.fromhex(text[a:b]))]
     for m in BASE64.finditer(text):
-        if m[0].startswith(("MI", "MC", "MH", "MF", "b3BlbnNzaC1rZXktdjE")) and is_private_key(_decoded(m[0])):
+        if m[0].startswith(("M", "b3BlbnNzaC1rZXktdjE")) and is_private_key(_decoded(m[0])):
             found.append((m.start(), 3, m.end()))
     if "eyJ" in text:
         found += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if _signed_header(m[0])]
