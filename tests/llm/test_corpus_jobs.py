@@ -84,6 +84,12 @@ def test_exact_copies_with_clashing_columns_and_no_rows(spark):
     assert exact_copies.drop_exact_copies(docs.limit(0)).count() == 0
 
 
+def test_exact_copies_without_ids(spark):
+    docs = spark.createDataFrame([(None, "a"), (None, "A"), (None, "b"), (1, "b"), (None, "c")], "doc_id long, text string")
+    kept = exact_copies.drop_exact_copies(docs).collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in kept) == [("a", None), ("b", 1), ("c", None)]
+
+
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/fr/", "allow"))
 
 

@@ -83,3 +83,12 @@ def test_edited_copies_of_any_length(spark):
     left = jaccard_join.drop_near_copies(df)
     assert sorted(r.doc_id for r in left.collect()) == sorted({c for _, _, c in want})
     assert jaccard_join.near_copy_components(df.limit(0)).count() == 0
+
+
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    # Made-up texts: two groups of near copies, and a text alone.
+    text = lambda letter: " ".join(f"{letter}{i}" for i in range(60))
+    rows = [(None, text("a")), (None, text("a") + " x"), (None, text("b")), (7, text("b") + " x"), (7, text("c")), (3, text("b") + " y"), (None, None)]
+    left = jaccard_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "-")[0] for r in left) == ["-", "a", "b", "c"]
+    assert {r.doc_id for r in left if r.text and r.text[0] in "bc"} == {3, 7}

@@ -13,7 +13,8 @@ Texts are equal when they are identical after lower-casing A to Z. A null
 text counts as empty. Of equal texts the row with the largest id stays; rows
 that repeat both text and id stay or go together in ``mark_exact_copies``,
 and ``drop_exact_copies`` keeps one of them. Null ids never name the row that
-stays unless all ids of the group are null, in which case none does.
+stays unless all ids of the group are null: then ``mark_exact_copies`` names
+none, and ``drop_exact_copies`` keeps any one of them.
 """
 
 from __future__ import annotations
@@ -140,11 +141,12 @@ def drop_exact_copies(
     _, groups, bloom, segments = _find(docs, id_col, text_col, max_filter_mb)
     digest = text_digest(F.col(text_col))
     marked = _maybe_repeated(docs.withColumn("__digest", digest), F.col("__digest"), bloom, segments)
-    staying = groups.select("__digest", F.col("__keep").alias("__id"))
+    staying = groups.select(F.col("__digest").alias("__of"), "__keep")
+    stays = (F.col("__digest") == F.col("__of")) & F.col("__id").eqNullSafe(F.col("__keep"))
     repeated = (
         marked.where("__maybe")
         .withColumn("__id", F.col(id_col))
-        .join(staying, ["__digest", "__id"], "left_semi")
+        .join(staying, stays, "left_semi")
         .dropDuplicates(["__digest"])
     )
     return marked.where("NOT __maybe").select(*docs.columns).union(repeated.select(*docs.columns))

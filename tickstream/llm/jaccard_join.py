@@ -359,7 +359,18 @@ def near_copy_components(docs: DataFrame, similarity: int = 80, id_col: str = "d
 
 
 def drop_near_copies(docs: DataFrame, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without documents that links connect with one of a smaller id."""
-    found = near_copy_components(docs, similarity, id_col, text_col)
-    dropped = materialize(found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__id")).distinct())
-    return docs.join(broadcast_if_small(dropped), F.col(id_col) == F.col("__id"), "left_anti")
+    """``docs`` with the document of the smallest id left of each group that links connect.
+
+    Ids may be null, which counts as largest, repeated or of any type: rows are told apart by id
+    and text. Rows that repeat both stay or go together.
+    """
+    own = F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col).isNull(), F.col(text_col))
+    keyed = docs.withColumn("__row", own)
+    found = near_copy_components(keyed, similarity, "__row", text_col).where("__row <> component_id")
+    others = materialize(found.select("__row", F.col("component_id").alias("__group")).distinct())
+    groups = materialize(others.union(others.select("__group", "__group").distinct()))
+    order = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    linked = materialize(keyed.select("__row", order.alias("order")).join(broadcast_if_small(groups), "__row"))
+    first = materialize(linked.groupBy("__group").agg(F.min("order").alias("first")))
+    dropped = materialize(linked.join(broadcast_if_small(first), "__group").where("order.row <> first.row").select("__row").distinct())
+    return keyed.join(broadcast_if_small(dropped), "__row", "left_anti").select(*docs.columns)
