@@ -52,3 +52,22 @@ def test_crowded_keys_copies_and_odd_vectors(spark, monkeypatch):
     assert found >= 0.97 * total
     assert sum(got[i][2] == want[i][2] for i in want) >= 0.97 * len(want)
     assert close_vectors.link_close_vectors(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("common", [0.5, 0.9])
+def test_vectors_with_a_common_direction(spark, monkeypatch, common):
+    # Made-up pairs just above the threshold, with long keys as in large tables; ``common`` is the squared mean length.
+    monkeypatch.setattr(close_vectors, "key_width", lambda vectors: 20)
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    across = lambda v, *axes: unit(v - sum((v * a).sum(axis=1, keepdims=True) * a for a in axes))
+    axis = np.tile(np.eye(64)[:1], (1000, 1))
+    own = across(rng.standard_normal((1000, 64)), axis)
+    other = across(rng.standard_normal((1000, 64)), axis, own)
+    cosine = (0.951 - common) / (1 - common)
+    first = common**0.5 * axis + (1 - common) ** 0.5 * own
+    second = common**0.5 * axis + (1 - common) ** 0.5 * (cosine * own + (1 - cosine**2) ** 0.5 * other)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in close_vectors.link_close_vectors(df).collect()}
+    assert sum(n > 0 for n in got.values()) >= 0.96 * len(rows)

@@ -8,6 +8,8 @@
    table are candidates. Keys get longer with the number of vectors, so that a key
    keeps a few candidates, and there are enough tables to find a pair at the very
    threshold with a chance of ``recall``; closer pairs are found more surely.
+   Bits are balanced best around the mean vector, but angles are larger there, which
+   takes more tables. Where it would take too many, bits are taken around zero.
 4. Candidates are compared by the cosine of their original vectors.
 
 A key with more than ``CELL`` vectors is split into blocks, and each task compares
@@ -34,6 +36,7 @@ from tickstream.llm.common import CELL, connected_components, materialize, split
 
 SAMPLE = 10_000
 STEPS = 30  # of quantisation
+MOST_TABLES = 4  # times as many as around zero
 
 
 def learn_rotations(sample: np.ndarray, count: int) -> np.ndarray:
@@ -51,11 +54,24 @@ def learn_rotations(sample: np.ndarray, count: int) -> np.ndarray:
     return np.hstack(rotations)
 
 
-def table_sizes(vectors: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Bits of a key and number of tables. At an angle a, two vectors differ in a bit with chance a / pi."""
-    width = min(24, max(4, math.ceil(math.log2(max(2, vectors))) - 4))
-    same_key = (1 - math.acos(threshold) / math.pi) ** width
-    return width, math.ceil(math.log(1 - recall) / math.log(1 - same_key))
+def key_width(vectors: int) -> int:
+    return min(24, max(4, math.ceil(math.log2(max(2, vectors))) - 4))
+
+
+def table_count(width: int, threshold: float, recall: float, squares: np.ndarray, most: float = math.inf) -> int | None:
+    """Tables needed for unit vectors at these squared distances from the centre, or None if more than ``most``.
+
+    Two vectors at an angle a, seen from the centre, differ in a bit with chance a / pi.
+    """
+    angles = np.arccos(np.clip(1 - (1 - threshold) / np.maximum(squares, 1e-12), -1, 1))
+    other_key = 1 - (1 - angles / math.pi) ** width
+    tables, missed = 1, other_key.copy()
+    while missed.mean() > 1 - recall:
+        if tables >= most:
+            return None
+        tables += 1
+        missed *= other_key
+    return tables
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -80,11 +96,15 @@ def link_close_vectors(
     distinct = materialize(rows.where(comparable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     n = distinct.count()
 
-    width, tables = table_sizes(n, threshold, recall)
+    width = key_width(n)
     sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    centred = _matrix(sample) if len(sample) else np.zeros((1, max(1, dims)))
-    mean = centred.mean(axis=0)
-    rotations = learn_rotations(centred - mean, -(-width * tables // max(1, dims)))[:, : width * tables]
+    units = _matrix(sample) if len(sample) else np.zeros((1, max(1, dims)))
+    mean = units.mean(axis=0)
+    around_zero = table_count(width, threshold, recall, np.ones(1))
+    tables = table_count(width, threshold, recall, ((units - mean) ** 2).sum(axis=1), MOST_TABLES * around_zero)
+    if tables is None:
+        tables, mean = around_zero, np.zeros_like(mean)
+    rotations = learn_rotations(units - mean, -(-width * tables // max(1, dims)))[:, : width * tables]
     places = 1 << np.arange(width)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
