@@ -92,3 +92,12 @@ def test_near_copies_with_missing_and_repeated_ids(spark):
     left = jaccard_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.text or "-")[0] for r in left) == ["-", "a", "b", "c"]
     assert {r.doc_id for r in left if r.text and r.text[0] in "bc"} == {3, 7}
+
+
+def test_each_text_of_a_repeated_id_has_its_own_component(spark):
+    # Made-up texts: every id has two, and each of them a near copy under another id.
+    text = lambda i: " ".join(f"{i}w{n}" for n in range(60))
+    rows = [(i % 20, text(i)) for i in range(40)] + [(100 + i, text(i) + " x") for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, jaccard_join.near_copy_components(df).collect())) == components(rows)
+    assert sorted(r.text for r in jaccard_join.drop_near_copies(df).collect()) == sorted(t for i, t in rows if i < 100)

@@ -149,6 +149,11 @@ def index_keys(members: np.ndarray, similarity: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def set_name(members: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int(scramble(scramble(members).sum(dtype=np.uint64, keepdims=True) + np.uint64(members.size)).view(np.int64)[0])
+
+
 def _shared(rows: np.ndarray) -> np.ndarray:
     """Distinct rows of ``(key, set, order)`` whose key several sets have, sorted."""
     rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
@@ -172,7 +177,7 @@ def _index(docs: DataFrame, similarity: int, tasks: int) -> DataFrame:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
                 for doc_id, members in zip(part.column(0).to_pylist(), shingle_sets(part.column(1).to_pylist())):
-                    name = int(scramble(scramble(members).sum(dtype=np.uint64, keepdims=True) + np.uint64(members.size)).view(np.int64)[0])
+                    name = set_name(members)
                     documents.append((doc_id, name, len(members)))
                     if len(members):
                         keys.append(np.insert(index_keys(members, similarity), 1, name, axis=1))
@@ -272,7 +277,10 @@ def sketch_of(members: np.ndarray) -> bytes:
 
 
 def _members(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(name, members, size, sketch)`` for the documents ``(id, name)``, from their texts."""
+    """``(name, members, size, sketch)`` for the documents ``(id, name)``, from their texts.
+
+    Other texts under the same id have other names and are left out.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -281,7 +289,8 @@ def _members(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 sets = shingle_sets(part.column(1).to_pylist())
                 columns = [pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(map(len, sets), pa.int64())]
                 columns.append(pa.array(map(sketch_of, sets), pa.binary()))
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["name", "members", "size", "sketch"])
+                found = pa.RecordBatch.from_arrays([part.column(0), *columns], ["name", "members", "size", "sketch"])
+                yield found.filter(pa.array([set_name(s) == name for s, name in zip(sets, part.column(0).to_pylist())], pa.bool_()))
 
     return docs.join(broadcast_if_small(wanted), "id").select("name", "text").mapInArrow(
         collect, "name long, members binary, size long, sketch binary"
