@@ -19,6 +19,7 @@ from tickstream.llm.exact_copies import mark_exact_copies
 from tickstream.llm.jaccard_join import near_copy_components
 from tickstream.llm.mixing import mix
 from tickstream.llm.packing import pack_documents
+from tickstream.llm.pieces import decode_pieces, encode_pieces
 from tickstream.llm.secret_scan import find_secrets
 from tickstream.llm.toxicity import Link, score_toxicity, train_on
 
@@ -98,3 +99,15 @@ def close_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 per cent or more."""
     return near_copy_components(documents(spark, tables_dir))
+
+
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
+    model_file = tokenizer_file("piece_bpe_32k.model")
+    encoded = encode_pieces(documents(spark, tables_dir).select("doc_id", "text"), model_file).drop("text")
+    return decode_pieces(encoded, model_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
