@@ -22,6 +22,7 @@ from tickstream.llm.packing import pack_documents
 from tickstream.llm.pieces import decode_pieces, encode_pieces
 from tickstream.llm.secret_scan import find_secrets
 from tickstream.llm.toxicity import Link, score_toxicity, train_on
+from tickstream.llm.whitening import whiten
 
 # In the order of prediction: text of low quality tells something about toxicity.
 CATEGORIES = ("junk", "toxic")
@@ -111,3 +112,8 @@ def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place on the four largest components, in standard deviations."""
+    return whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
