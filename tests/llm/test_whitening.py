@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import sample
-from tickstream.llm import queries
+from tickstream.llm import queries, whitening
 from tickstream.llm.whitening import whiten
 
 
@@ -66,3 +66,9 @@ def test_deviations_past_64_bits_are_null(spark):
     got = {r.vec_id: r.deviation for r in whiten(df).collect()}
     total = 256 * (10**12 + 1)
     assert got == {0: None, 1: None, 2: None} and (3 * 256 - total) ** 2 > 2**63
+
+
+def test_sums_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(whitening, "FEW_TASKS", 0)
+    rows = [(i, v) for i, v in enumerate(np.random.default_rng(2).standard_normal((50, 2)).tolist())]
+    check(whiten(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect(), rows, wanted=2)

@@ -18,6 +18,7 @@ without variance have no rows, so a table of equal vectors gives none, nor does
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ DEGREE = 12  # passes between two Rayleigh-Ritz steps
 MAX_ROUNDS = 200
 BLOCK = 32  # vectors iterated, more than are wanted: a pass costs its reading, and a wider block needs fewer
 ROWS = 4_096  # vectors in a stored piece
+TASK_BYTES = 64_000_000  # read by a task of a pass
+FEW_TASKS = 64  # whose sums the driver adds up itself
 
 
 @dataclass(frozen=True)
@@ -73,8 +76,11 @@ def _rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _pieces(vectors: DataFrame) -> DataFrame:
-    """The distinct vectors of the only column of ``vectors``, many to a row: ``(n, x)``."""
+def _pieces(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """The distinct vectors of the only column of ``vectors``, many to a row: ``(n, x)``.
+
+    Also their number, and the number of tasks that read them: a pass is short, so no more than needed.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +88,14 @@ def _pieces(vectors: DataFrame) -> DataFrame:
                 part = _rows(batch.column(0).slice(at, ROWS)).astype("<i8")
                 yield pa.RecordBatch.from_arrays([pa.array([len(part)]), pa.array([part.tobytes()])], ["n", "x"])
 
-    return materialize(vectors.distinct().mapInArrow(pack, "n long, x binary"))
+    pieces = materialize(vectors.distinct().mapInArrow(pack, "n long, x binary"))
+    count, size = pieces.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.octet_length("x")), F.lit(0))).first()
+    tasks = max(pieces.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    return pieces.coalesce(tasks), count, tasks
 
 
-def _added_up(pieces: DataFrame, part_of, kind: str) -> dict[int, int | float]:
-    """Sum of the arrays that ``part_of(x)`` gives for the vectors of each piece, by position."""
+def _added_up(pieces: DataFrame, tasks: int, part_of, kind: str) -> list[int | float]:
+    """Sum of the arrays that ``part_of(x)`` gives for the vectors of each piece, flattened."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -97,16 +106,13 @@ def _added_up(pieces: DataFrame, part_of, kind: str) -> dict[int, int | float]:
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["i", "v"])
 
-    in_tasks = pieces.mapInArrow(parts, f"i long, v {kind}")
-    exact = F.sum(F.col("v").cast("decimal(38,0)") if kind == "long" else F.col("v"))
-    return {i: v for i, v in in_tasks.groupBy("i").agg(exact).collect()}
-
-
-def _second_moments(pieces: DataFrame, mean: np.ndarray, of, count: int) -> np.ndarray:
-    """The mean over all vectors of what ``of(centred)`` adds up for many of them."""
-    shape = of(np.zeros((1, len(mean)))).shape
-    sums = _added_up(pieces, lambda x: of(x - mean), "double")
-    return np.array([sums[i] for i in range(len(sums))]).reshape(shape) / count
+    sums = pieces.mapInArrow(parts, f"i long, v {kind}")
+    if tasks > FEW_TASKS:
+        sums = sums.groupBy("i").agg(F.sum(F.col("v").cast("decimal(38,0)") if kind == "long" else F.col("v")))
+    total = defaultdict(int)
+    for i, v in sums.collect():
+        total[i] += v
+    return [total[i] for i in range(len(total))]
 
 
 def _dominant(multiply, size: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,23 +145,26 @@ def fit_components(vectors: DataFrame, wanted: int = 4) -> tuple[Components, flo
     The second result is the largest entry by which the covariance of the whitened vectors, measured
     in a pass of its own, differs from the identity. None without variance.
     """
-    pieces = _pieces(vectors)
-    count = pieces.agg(F.sum("n")).first()[0]
+    pieces, count, tasks = _pieces(vectors)
     if not count:
         return None
-    found = _added_up(pieces, lambda x: x.sum(axis=0), "long")
-    sums = [int(found[i]) for i in range(len(found))]
+    sums = [int(s) for s in _added_up(pieces, tasks, lambda x: x.sum(axis=0), "long")]
     mean = _mean(count, sums)
-    total = float(_second_moments(pieces, mean, lambda x: np.square(x).sum(keepdims=True), count)[0, 0])
+
+    def moments(of) -> np.ndarray:
+        """The mean over all vectors of what ``of(centred)`` adds up for many of them."""
+        sums = _added_up(pieces, tasks, lambda x: of(x - mean), "double")
+        return np.array(sums).reshape(of(np.zeros((1, len(mean)))).shape) / count
+
+    total = moments(lambda x: np.square(x).sum(keepdims=True)).item()
     if not total:
         return None
-
-    values, block = _dominant(lambda q: _second_moments(pieces, mean, lambda x: x.T @ (x @ q), count), len(mean), min(wanted, len(mean)))
+    values, block = _dominant(lambda q: moments(lambda x: x.T @ (x @ q)), len(mean), min(wanted, len(mean)))
     real = values > 1e-12 * total
     model = Components(count, sums, block[:, real], values[real], total)
     projected = lambda x: np.column_stack([np.ones(len(x)), x @ model.scaled])
-    moments = _second_moments(pieces, mean, lambda x: projected(x).T @ projected(x), count)
-    covariance = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
+    products = moments(lambda x: projected(x).T @ projected(x))
+    covariance = products[1:, 1:] - np.outer(products[0, 1:], products[0, 1:])
     return model, float(np.abs(covariance - np.eye(len(covariance))).max())
 
 
