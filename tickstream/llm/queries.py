@@ -21,6 +21,7 @@ from tickstream.llm.mixing import mix
 from tickstream.llm.packing import pack_documents
 from tickstream.llm.pieces import decode_pieces, encode_pieces
 from tickstream.llm.secret_scan import find_secrets
+from tickstream.llm.source_divergence import audit_sources
 from tickstream.llm.toxicity import Link, score_toxicity, train_on
 from tickstream.llm.whitening import whiten
 
@@ -117,3 +118,8 @@ def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding's place on the four largest components, in standard deviations."""
     return whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, pair by pair, and in which words most."""
+    return audit_sources(documents(spark, tables_dir).select("text", "lang", "source"))
