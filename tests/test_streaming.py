@@ -7,10 +7,21 @@ import json
 import os
 import tempfile
 
-from tickstream.sources.stores import read_bar_store, read_price_cache_store
-from tickstream.sources.streams import kafka_source_options, stream_feed_frames, stream_trade_records
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tickstream.schemas import PUBLISHED_RECORDS
+from tickstream.sources.stores import read_bar_store, read_price_cache_store, upsert_bars
+from tickstream.sources.streams import (
+    from_headers,
+    kafka_source_options,
+    stream_feed_frames,
+    stream_trade_records,
+    with_headers,
+)
 from tickstream.streaming import bars as bar_streams
 from tickstream.streaming import feed as feed_streams
+from tickstream.streaming.service import start_trade_service
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -55,13 +66,93 @@ def test_lateness_trace_emits_each_bar_once(spark):
     assert got == [("10:00", 3, 11), ("10:01", 1, 32), ("10:02", 1, 4)]
 
 
-def test_late_trades_side_output(spark):
-    root = tempfile.mkdtemp(prefix="late-")
-    glob = land(spark, f"{root}/landing", TRACE, record, SCHEMA)
+def bars_and_late(spark, root, batches, emit_when_idle=True, **options):
+    """Minute bars and offsets of late trades after streaming ``batches``, one per micro-batch."""
+    glob = land(spark, f"{root}/landing", batches, record, SCHEMA)
+    bar_streams.start_bar_upserts(
+        stream_trade_records(spark, glob, max_files_per_trigger=1), f"{root}/store", f"{root}/ck", "1 minute", "1 minute",
+        "minute", AVAILABLE_NOW, emit_when_idle, late_path=f"{root}/late", state_partitions=2, **options,
+    ).awaitTermination()
+    bars = {r.minute.strftime("%H:%M"): (r.num_transactions, r.total_volume) for r in read_bar_store(spark, f"{root}/store", "minute").collect()}
+    return bars, sorted(r.record_offset for r in bar_streams.read_late_trades(spark, f"{root}/late").collect())
+
+
+def test_late_trades_are_those_that_bars_lack(spark):
+    bars, late = bars_and_late(spark, tempfile.mkdtemp(prefix="late-"), TRACE)
+    assert bars == {"10:00": (3, 11), "10:01": (1, 32), "10:02": (1, 4)} and late == [300]
+
+
+def test_late_trades_after_an_idle_gap(spark):
+    # While the feed is idle, Spark runs a batch without data, which lets the watermark pass one batch earlier.
+    root = tempfile.mkdtemp(prefix="gap-")
+    first = [[("10:00:10", 1)], [("10:05:00", 2)]]
+    assert bars_and_late(spark, root, first) == ({"10:00": (1, 1)}, [])
+    for i, batch in ((2, [("10:00:20", 4), ("10:05:30", 8)]), (3, [("10:09:00", 16)])):
+        out = f"{root}/landing/{i:03d}"
+        spark.createDataFrame([record(i, j, item) for j, item in enumerate(batch)], SCHEMA).coalesce(1).write.parquet(out)
+    bar_streams.start_bar_upserts(
+        stream_trade_records(spark, f"{root}/landing/*/*.parquet"), f"{root}/store", f"{root}/ck", "1 minute", "1 minute",
+        "minute", AVAILABLE_NOW, late_path=f"{root}/late",
+    ).awaitTermination()
+    bars = {r.minute.strftime("%H:%M"): r.total_volume for r in read_bar_store(spark, f"{root}/store", "minute").collect()}
+    assert bars == {"10:00": 1, "10:05": 10}
+    assert [r.record_offset for r in bar_streams.read_late_trades(spark, f"{root}/late").collect()] == [200]
+
+
+def test_repeated_records_count_once(spark):
+    # The second batch repeats the first; a trade whose own time is past, but not its bar, still counts.
+    root = tempfile.mkdtemp(prefix="again-")
+    batches = [TRACE[0], [*TRACE[0], ("10:01:50", 4)], [("10:01:01", 8), *TRACE[0]], [("10:09:00", 16)]]
+    key = lambda i, j, item: (0, item[1], *record(i, j, item)[2:])
+    glob = land(spark, f"{root}/landing", batches, key, SCHEMA)
     records = stream_trade_records(spark, glob, max_files_per_trigger=1)
-    bar_streams.start_late_trades(records, f"{root}/late", f"{root}/ck", trigger=AVAILABLE_NOW).awaitTermination()
-    late = [(r.record_offset, r.size) for r in bar_streams.read_late_trades(spark, f"{root}/late").collect()]
-    assert late == [(300, 16)]
+    bar_streams.start_bar_upserts(
+        records, f"{root}/store", f"{root}/ck", "1 minute", "1 minute", "minute", AVAILABLE_NOW,
+        trade_key=("topic_partition", "record_offset"),
+    ).awaitTermination()
+    bars = {r.minute.strftime("%H:%M"): (r.num_transactions, r.total_volume) for r in read_bar_store(spark, f"{root}/store", "minute").collect()}
+    assert bars == {"10:00": (2, 3), "10:01": (2, 12)}
+
+
+def test_kafka_headers_carry_the_identity_of_a_trade(spark):
+    rows = [(2**40, 3, bytearray(b"{}")), (1, 0, bytearray(b""))]
+    records = spark.createDataFrame(rows, PUBLISHED_RECORDS)
+    assert from_headers(with_headers(records)).collect() == records.collect()
+    foreign = spark.sql("SELECT CAST('x' AS BINARY) value, CAST(NULL AS ARRAY<STRUCT<key: STRING, value: BINARY>>) headers")
+    assert [tuple(r)[:2] for r in from_headers(foreign).collect()] == [(None, None)]
+
+
+def trade_frame(i, j, item):
+    data = [{"timestamp": f"2024-01-01T{t}Z", "symbol": "ETHUSD", "side": "Buy", "size": size, "price": 1.0} for t, size in [item]]
+    return (100 * i + j, dt.datetime(2024, 1, 1, 10), json.dumps({"table": "trade", "data": data}))
+
+
+def test_service_ends_with_its_failure_and_goes_on(spark):
+    root = tempfile.mkdtemp(prefix="service-")
+    schema = "frame_seq long, received_at timestamp, frame string"
+    glob = land(spark, f"{root}/frames", TRACE, trade_frame, schema)
+    frames = stream_feed_frames(spark, glob)
+    failed = []
+
+    def fail_once(session, bars, path, bucket):
+        upsert_bars(session, bars, path, bucket)
+        if bucket == "minute" and not failed:
+            failed.append(True)
+            raise RuntimeError("made-up failure")
+
+    queries = start_trade_service(frames, f"{root}/out", state_partitions=2, upsert=fail_once)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        bar_streams.run_together(queries)
+    assert not any(query.isActive for query in queries)
+
+    queries = start_trade_service(frames, f"{root}/out", state_partitions=2, upsert=fail_once)
+    for query in queries:
+        query.processAllAvailable()
+    queries[0].stop()
+    bar_streams.run_together(queries)
+    assert not any(query.isActive for query in queries)
+    bars = {r.minute.strftime("%H:%M"): r.total_volume for r in read_bar_store(spark, f"{root}/out/minute_bar_store", "minute").collect()}
+    assert bars == {"10:00": 27, "10:01": 32, "10:02": 4}  # all frames came in one batch, so none is late
 
 
 def test_store_upserts_survive_a_restart(spark):

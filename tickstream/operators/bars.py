@@ -12,7 +12,7 @@ symbol is pre-reduced to one row per bucket and task before the shuffle on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = "1 minute"
@@ -21,8 +21,17 @@ HOUR = "1 hour"
 
 def bar_sums(trades: DataFrame, width: str, bucket: str) -> DataFrame:
     """Bars of ``width`` with volumes of up to 38 digits, which further sums can build on."""
+    return _sums(trades, F.window("made_at", width), bucket)
+
+
+def bars_of(trades: DataFrame, window_col: str, bucket: str) -> DataFrame:
+    """Bars over trades that already have their window in ``window_col``."""
+    return in_64_bits(_sums(trades, F.col(window_col), bucket))
+
+
+def _sums(trades: DataFrame, window: Column, bucket: str) -> DataFrame:
     return (
-        trades.groupBy("symbol", F.window("made_at", width).alias("_window"))
+        trades.groupBy("symbol", window.alias("_window"))
         .agg(
             F.count(F.lit(1)).alias("num_transactions"),
             F.sum(F.col("size").cast("decimal(38,0)")).alias("total_volume"),

@@ -11,9 +11,11 @@ from tickstream.sources.stores import (
     upsert_price_cache,
 )
 from tickstream.sources.streams import (
+    TRADE_KEY,
     file_stream,
     stream_feed_frames,
     stream_kafka_feed_frames,
+    stream_kafka_published_records,
     stream_kafka_trade_records,
     stream_trade_records,
 )
@@ -29,6 +31,7 @@ from tickstream.sources.tables import (
 )
 
 __all__ = [
+    "TRADE_KEY",
     "copy_bar_store",
     "copy_price_cache",
     "create_bar_store",
@@ -44,6 +47,7 @@ __all__ = [
     "read_trade_records",
     "stream_feed_frames",
     "stream_kafka_feed_frames",
+    "stream_kafka_published_records",
     "stream_kafka_trade_records",
     "stream_trade_records",
     "table_path",

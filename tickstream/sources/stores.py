@@ -32,14 +32,30 @@ PARTITION_COLUMN = "bar_date"
 WRITTEN = "written_us"
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` (local, HDFS or object store), and ``path`` in its form."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists."""
+    fs, hpath = _on_file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists."""
+    fs, hpath = _on_file_system(spark, path)
+    fs.mkdirs(hpath)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Give ``path`` a new name at once. False if that name is taken or ``path`` is gone."""
+    fs, hpath = _on_file_system(spark, path)
+    return bool(fs.rename(hpath, _on_file_system(spark, new_path)[1]))
+
+
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(WRITTEN, F.lit(time.time_ns() // 1000))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickstream.schemas import FEED_FRAMES, TRADE_RECORDS
+from tickstream.schemas import FEED_FRAMES, PUBLISHED_RECORDS, TRADE_RECORDS
 
 
 def file_stream(
@@ -81,3 +81,33 @@ def stream_kafka_trade_records(
         F.col("timestamp").alias("published_at"),
         F.col("value"),
     )
+
+
+TRADE_KEY = ("frame_seq", "position")
+
+
+def with_headers(records: DataFrame) -> DataFrame:
+    """Published records as Kafka's sink takes them: the body, and the trade's identity in headers."""
+    headers = [F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")) for name in TRADE_KEY]
+    return records.select("value", F.array(*headers).alias("headers"))
+
+
+def from_headers(messages: DataFrame) -> DataFrame:
+    """The published records ``(frame_seq, position, value)`` of Kafka messages that ``with_headers`` made.
+
+    Messages without these headers have nulls there.
+    """
+
+    def header(name: str) -> F.Column:
+        found = F.filter("headers", lambda h: h["key"] == name)
+        return F.get(found, F.lit(0))["value"].cast("string").try_cast(PUBLISHED_RECORDS[name].dataType).alias(name)
+
+    return messages.select(*map(header, TRADE_KEY), "value")
+
+
+def stream_kafka_published_records(
+    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
+) -> DataFrame:
+    """Records of the feed reader, read from Kafka with the identity of their trades."""
+    options = kafka_source_options(bootstrap_servers, topic, max_offsets_per_trigger)
+    return from_headers(spark.readStream.format("kafka").options(**options, includeHeaders="true").load())

@@ -7,7 +7,6 @@ from tickstream.streaming.bars import (
     start_bar_aggregation,
     start_bar_files,
     start_bar_upserts,
-    start_late_trades,
 )
 from tickstream.streaming.feed import (
     start_feed_ingest,
@@ -15,6 +14,7 @@ from tickstream.streaming.feed import (
     start_publisher,
     start_quarantine,
 )
+from tickstream.streaming.service import start_trade_service
 
 __all__ = [
     "bar_stream",
@@ -24,8 +24,8 @@ __all__ = [
     "start_bar_files",
     "start_bar_upserts",
     "start_feed_ingest",
-    "start_late_trades",
     "start_latest_price_stream",
     "start_publisher",
     "start_quarantine",
+    "start_trade_service",
 ]

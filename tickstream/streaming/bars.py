@@ -14,11 +14,15 @@ dropped. Bars still open when the feed stops are not emitted.
 Emitted bars are upserted into the keyed bar store in ``foreachBatch``;
 replaying a micro-batch after a failure rewrites the same keys with the same
 values, so delivery is effectively exactly-once.
+
+A topic may deliver a record more than once. With ``trade_key``, the columns that
+identify a trade, each trade counts once: the stream remembers the trades of open bars,
+and those of closed bars are dropped as late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstream.operators import bars as bar_ops
 from tickstream.operators import records as record_ops
 from tickstream.session import session_setting
-from tickstream.sources.stores import create_bar_store, path_exists, upsert_bars
+from tickstream.sources.stores import create_bar_store, upsert_bars
 
 MINUTE_LATENESS = "1 minute"
 HOUR_LATENESS = "1 hour"
@@ -45,19 +49,56 @@ def _start(writer, spark: SparkSession, trigger: dict | None, state_partitions:
             return writer.start()
 
 
-def _with_trigger(writer, trigger: dict | None):
-    return writer.trigger(**trigger) if trigger else writer
-
-
 def stream_trades(records: DataFrame) -> DataFrame:
     """Valid typed trades of a record stream (any key columns are kept)."""
     return record_ops.valid_trades(record_ops.parse_records(records))
 
 
-def bar_stream(records: DataFrame, width: str, lateness: str, bucket: str) -> DataFrame:
-    """Closed bars of ``width`` from a record stream, with a watermark of ``lateness``."""
-    trades = stream_trades(records).select("made_at", "symbol", "size")
-    return bar_ops.bars(trades.withWatermark("made_at", lateness), width, bucket)
+def bar_stream(
+    records: DataFrame, width: str, lateness: str, bucket: str, trade_key: Sequence[str] = ()
+) -> DataFrame:
+    """Closed bars of ``width`` from a record stream, with a watermark of ``lateness``.
+
+    Records that repeat a ``trade_key`` count once.
+    """
+    trades = stream_trades(records).select("made_at", "symbol", "size", *trade_key)
+    trades = trades.withWatermark("made_at", lateness)
+    if not trade_key:
+        return bar_ops.bars(trades, width, bucket)
+    # The bar is part of the key, so Spark forgets a trade when its bar closes, not when its own time is past.
+    in_bars = trades.withColumn("bar", F.window("made_at", width)).drop("made_at")
+    return bar_ops.bars_of(in_bars.dropDuplicates([*trade_key, "bar"]), "bar", bucket)
+
+
+LATE_TRADE = ("topic_partition", "record_offset", "made_at", "symbol", "size")
+
+
+def _with_trades(bars: DataFrame, records: DataFrame) -> DataFrame:
+    """The bars that a batch closes, and all trades that the batch brings as the struct ``trade``."""
+    trades = stream_trades(records).select(F.struct(*LATE_TRADE).alias("trade"))
+    return bars.unionByName(trades, allowMissingColumns=True)
+
+
+def _write_late(batch: DataFrame, batch_id: int, path: str, width: str, lateness: str) -> None:
+    """Keep the trades of ``batch`` that its query dropped, as its watermark had passed their bars.
+
+    The watermark that drops trades of a batch comes from the batches before the last one. Each batch
+    leaves its largest ``made_at`` so far in a folder of its own; a repeated batch replaces it.
+    """
+    spark = batch.sparkSession
+    trades = batch.where("trade IS NOT NULL").select("trade.*")
+
+    def largest(earlier: int):
+        if earlier < 0:
+            return None
+        return spark.read.schema("made_at timestamp").parquet(f"{path}/largest/batch_id={earlier}").first()[0]
+
+    passed, before = largest(batch_id - 2), largest(batch_id - 1)
+    end = F.window("made_at", width).end
+    late = trades.where(end <= F.lit(passed) - F.expr(f"INTERVAL {lateness}")) if passed else trades.limit(0)
+    late.write.mode("overwrite").parquet(f"{path}/late/batch_id={batch_id}")
+    so_far = trades.agg(F.greatest(F.max("made_at"), F.lit(before).cast("timestamp")).alias("made_at"))
+    so_far.write.mode("overwrite").parquet(f"{path}/largest/batch_id={batch_id}")
 
 
 def start_bar_upserts(
@@ -71,6 +112,9 @@ def start_bar_upserts(
     emit_when_idle: bool = True,
     name: str | None = None,
     state_partitions: int | None = None,
+    trade_key: Sequence[str] = (),
+    late_path: str | None = None,
+    upsert: Callable[[SparkSession, DataFrame, str, str], None] = upsert_bars,
 ) -> StreamingQuery:
     """Start one bar stream that upserts every emitted bar into the store at ``store_path``.
 
@@ -80,15 +124,29 @@ def start_bar_upserts(
     ``state_partitions`` sets the number of state partitions of a new
     checkpoint (by default the session's shuffle partitions); size it to the
     number of open bars, not to the trade volume.
+
+    ``trade_key`` names the columns that identify a trade in a topic that may repeat it.
+    With ``late_path`` the trades that the stream drops as late are kept there, for
+    ``read_late_trades``; each record is then read twice, and must have a ``topic_partition`` and
+    a ``record_offset``. Give it from the first start on. ``upsert`` stores a batch of bars and must bear repetition.
     """
     spark = records.sparkSession
     create_bar_store(spark, store_path, bucket)
+    closed = bar_stream(records, width, lateness, bucket, trade_key)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_bars(batch.sparkSession, batch, store_path, bucket)
+        if not late_path:
+            upsert(batch.sparkSession, batch, store_path, bucket)
+            return
+        batch = batch.persist()
+        try:
+            upsert(batch.sparkSession, batch.where("trade IS NULL").drop("trade"), store_path, bucket)
+            _write_late(batch, batch_id, late_path, width, lateness)
+        finally:
+            batch.unpersist()
 
     writer = (
-        bar_stream(records, width, lateness, bucket)
+        (_with_trades(closed, records) if late_path else closed)
         .writeStream.outputMode("append")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
@@ -106,15 +164,25 @@ def start_bar_aggregation(
     trigger: dict | None = None,
     emit_when_idle: bool = True,
     state_partitions: int | None = None,
+    trade_key: Sequence[str] = (),
+    late_root: str | None = None,
+    upsert: Callable[[SparkSession, DataFrame, str, str], None] = upsert_bars,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the minute and hour bar streams, one checkpoint each, upserting both stores."""
-    minutes = start_bar_upserts(
-        records, minute_store, f"{checkpoint_root}/minute_bars", bar_ops.MINUTE, MINUTE_LATENESS, "minute",
-        trigger, emit_when_idle, state_partitions=state_partitions,
-    )
-    hours = start_bar_upserts(
-        records, hour_store, f"{checkpoint_root}/hour_bars", bar_ops.HOUR, HOUR_LATENESS, "hour",
-        trigger, emit_when_idle, state_partitions=state_partitions,
+    """Start the minute and hour bar streams, one checkpoint each, upserting both stores.
+
+    With ``late_root``, late trades are kept in its folders ``minute`` and ``hour``. The other options are those
+    of ``start_bar_upserts``.
+    """
+    minutes, hours = (
+        start_bar_upserts(
+            records, store, f"{checkpoint_root}/{bucket}_bars", width, lateness, bucket, trigger, emit_when_idle,
+            state_partitions=state_partitions, trade_key=trade_key,
+            late_path=f"{late_root}/{bucket}" if late_root else None, upsert=upsert,
+        )
+        for store, bucket, width, lateness in (
+            (minute_store, "minute", bar_ops.MINUTE, MINUTE_LATENESS),
+            (hour_store, "hour", bar_ops.HOUR, HOUR_LATENESS),
+        )
     )
     return minutes, hours
 
@@ -156,68 +224,7 @@ def start_bar_files(
     return _start(writer, records.sparkSession, trigger, state_partitions, None if emit_when_idle else "false")
 
 
-def _interval_micros(spark: SparkSession, interval: str) -> int:
-    return spark.range(1).select(F.expr(f"unix_micros(timestamp_micros(0) + interval {interval})")).first()[0]
-
-
-def start_late_trades(
-    records: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    width: str = bar_ops.MINUTE,
-    lateness: str = MINUTE_LATENESS,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start a side stream listing the valid trades a bar stream drops as late.
-
-    It applies the bar stream's rule batch by batch: the threshold for batch
-    ``b`` is the largest ``made_at`` of batches before ``b - 1``, minus the
-    lateness, and a trade is late when its bar ends at or before it. A tiny
-    log of running maxima (one row per batch) carries the threshold across
-    batches and restarts. Late trades of batch ``b`` are written to their
-    own partition, so a replayed batch overwrites rather than duplicates.
-    """
-    spark = records.sparkSession
-    lateness_us = _interval_micros(spark, lateness)
-    marks = f"{out_path}/_running_max"
-    late_rows = f"{out_path}/late"
-
-    def running_max(batch_id: int):
-        part = f"{marks}/batch_id={batch_id}"
-        if batch_id < 0 or not path_exists(spark, part):
-            return None
-        row = spark.read.schema("running_max long").parquet(part).first()
-        return row[0] if row else None
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        trades = batch.persist()
-        try:
-            threshold = running_max(batch_id - 2) if batch_id >= 2 else None
-            if threshold is not None:
-                late = trades.where(
-                    F.unix_micros(F.window("made_at", width).end) <= F.lit(threshold - lateness_us)
-                )
-            else:
-                late = trades.where(F.lit(False))
-            late.write.mode("overwrite").parquet(f"{late_rows}/batch_id={batch_id}")
-            current = trades.agg(F.max(F.unix_micros("made_at"))).first()[0]
-            previous = running_max(batch_id - 1)
-            values = [v for v in (current, previous) if v is not None]
-            mark = max(values) if values else None
-            session.createDataFrame([(mark,)], "running_max long").write.mode("overwrite").parquet(
-                f"{marks}/batch_id={batch_id}"
-            )
-        finally:
-            trades.unpersist()
-
-    trades = stream_trades(records).select("topic_partition", "record_offset", "made_at", "symbol", "size")
-    return _with_trigger(
-        trades.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger
-    ).start()
-
-
-def read_late_trades(spark: SparkSession, out_path: str) -> DataFrame:
-    """Late trades found by ``start_late_trades`` so far."""
+def read_late_trades(spark: SparkSession, late_path: str) -> DataFrame:
+    """The trades that a bar stream with this ``late_path`` has dropped so far."""
     schema = "topic_partition int, record_offset long, made_at timestamp, symbol string, size long, batch_id long"
-    return spark.read.schema(schema).parquet(f"{out_path}/late").drop("batch_id")
+    return spark.read.schema(schema).parquet(f"{late_path}/late").drop("batch_id")

@@ -24,6 +24,7 @@ from tickstream.operators import frames as frame_ops
 from tickstream.operators import prices as price_ops
 from tickstream.session import session_setting
 from tickstream.sources.stores import create_price_cache, upsert_price_cache
+from tickstream.sources.streams import with_headers
 
 
 def _with_trigger(writer, trigger: dict | None):
@@ -75,11 +76,13 @@ def start_publisher(
     """Append one record ``(frame_seq, position, value)`` per subscribed trade to the topic folder.
 
     With ``kafka``, the options of Spark's Kafka sink (``kafka.bootstrap.servers`` and ``topic``),
-    the values go to that topic instead, each at least once.
+    they go to that topic instead, each at least once, with ``frame_seq`` and ``position`` as headers.
+    ``sources.stream_kafka_published_records`` reads them back, and bar streams that take these two as their
+    ``trade_key`` count each trade once.
     """
     records = frame_ops.publish_records(frame_ops.subscribed(frame_ops.frames_to_trades(frames), symbols))
     if kafka:
-        writer = records.select("value").writeStream.format("kafka").options(**kafka)
+        writer = with_headers(records).writeStream.format("kafka").options(**kafka)
         return _with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
     return _with_trigger(
         records.writeStream.outputMode("append")
