@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.operators.spreads import place_in_hour
+
 MINUTE = "1 minute"
 HOUR = "1 hour"
 
@@ -64,16 +66,19 @@ def hour_bars(trades: DataFrame) -> DataFrame:
     return bars(trades, HOUR, "hour")
 
 
+def priced_trades(trades: DataFrame) -> DataFrame:
+    """Trades with a finite positive price and a positive size: those that tell what was paid."""
+    return trades.where((F.col("price") > 0) & (F.col("price") < float("inf")) & (F.col("size") > 0))
+
+
 def price_candles(trades: DataFrame) -> DataFrame:
     """Hourly opening, highest, lowest and closing price, traded value and mean price by volume.
 
-    Trades without a finite positive price or a positive size are left out. The first and the
-    last trade are found by time, then by place in the topic.
+    Only ``priced_trades`` count. The first and the last trade are found by time, then by place in the topic.
     """
-    usable = trades.where((F.col("price") > 0) & (F.col("price") < float("inf")) & (F.col("size") > 0))
-    place = F.struct("made_at", "topic_partition", "record_offset")
+    place = place_in_hour()
     return (
-        usable.groupBy("symbol", F.date_trunc("hour", "made_at").alias("hour"))
+        priced_trades(trades).groupBy("symbol", F.date_trunc("hour", "made_at").alias("hour"))
         .agg(
             F.min_by("price", place).alias("open_price"),
             F.max("price").alias("high_price"),

@@ -129,11 +129,11 @@ def symbol_activity(minute_bars: DataFrame, minutes: int, as_of=None) -> DataFra
 
 
 def volume_by_symbol(minute_bars: DataFrame, start: Column, end: Column) -> DataFrame:
-    """``(symbol, total_volume)`` summed over ``[start, end)``; all-null volumes total 0."""
+    """``(symbol, total_volume)`` summed over ``[start, end)``; all-null volumes total 0, and sums past 64 bits are null."""
     return (
         in_range(minute_bars, "minute", start, end)
         .groupBy("symbol")
-        .agg(F.coalesce(F.sum("total_volume"), F.lit(0)).cast("bigint").alias("total_volume"))
+        .agg(F.coalesce(F.sum(F.col("total_volume").cast("decimal(38,0)")), F.lit(0)).try_cast("bigint").alias("total_volume"))
     )
 
 
@@ -153,6 +153,56 @@ def top_symbols_by_volume(minute_bars: DataFrame, top_n: int, as_of=None) -> Dat
     )
 
 
+def top_symbols_timeline(minute_bars: DataFrame, top_n: int) -> DataFrame:
+    """``(at, rank, symbol, total_volume)``: what ``top_symbols_by_volume`` gives at every minute with bars in range.
+
+    A bar adds its volume to its symbol's total from the next minute on and takes it away an hour later. Only at
+    these instants does a total change; it is then repeated for the minutes up to the next one.
+    """
+    if top_n is None or int(top_n) < 1:
+        raise ValueError("top_n must be at least 1")
+
+    def change(after: int, sign: int) -> Column:
+        at = F.date_trunc("minute", "minute") + F.make_dt_interval(mins=F.lit(after))
+        volume = F.coalesce(F.col("total_volume"), F.lit(0)).cast("decimal(38,0)")
+        return F.struct(at.alias("at"), (volume * sign).cast("decimal(38,0)").alias("volume"), F.lit(sign).alias("bars"))
+
+    changes = minute_bars.select("symbol", F.inline(F.array(change(1, 1), change(TOP_LOOKBACK_MINUTES + 1, -1))))
+    changes = changes.groupBy("symbol", "at").agg(F.sum("volume").alias("volume"), F.sum("bars").alias("bars"))
+    of_symbol = Window.partitionBy("symbol").orderBy("at")
+    totals = changes.select(
+        "symbol",
+        "at",
+        F.lead("at").over(of_symbol).alias("next"),
+        F.sum("volume").over(of_symbol).try_cast("bigint").alias("total_volume"),
+        F.sum("bars").over(of_symbol).alias("bars"),
+    ).where("bars > 0")
+    minute = F.make_dt_interval(mins=F.lit(1))
+    by_minute = totals.select(F.explode(F.sequence("at", F.col("next") - minute, minute)).alias("at"), "symbol", "total_volume")
+    order = Window.partitionBy("at").orderBy(F.desc("total_volume"), "symbol")
+    return by_minute.select("at", F.row_number().over(order).alias("rank"), "symbol", "total_volume").where(F.col("rank") <= int(top_n))
+
+
+def volume_totals(hour_bars: DataFrame) -> DataFrame:
+    """``(level, symbol, day, num_transactions, total_volume)`` by symbol and day, by symbol, by day and over all.
+
+    ``level`` tells a total from a group whose symbol is null. Sums past 64 bits are null.
+    """
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0).cast("decimal(38,0)"))
+
+    measures = ("num_transactions", "total_volume")
+    days = hour_bars.groupBy("symbol", F.to_date("hour").alias("day")).agg(
+        *[F.sum(F.col(name).cast("decimal(28,0)")).alias(name) for name in measures]
+    )
+    grouped = days.groupingSets([["symbol", "day"], ["symbol"], ["day"], []], "symbol", "day").agg(
+        F.grouping_id().alias("totals"), *[total(name).try_cast("bigint").alias(name) for name in measures]
+    )
+    level = F.element_at(F.array(*map(F.lit, ("symbol_day", "symbol", "day", "all"))), F.col("totals").cast("int") + 1)
+    return grouped.select(level.alias("level"), "symbol", "day", *measures)
+
+
 def bar_range(minute_bars: DataFrame, symbol: str, start, end) -> DataFrame:
     """Stored minute bars of one exact ``symbol`` with ``start <= minute < end``."""
     rows = in_range(

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tickstream.operators import bars as bar_ops
 from tickstream.operators import feed_quality
 from tickstream.operators import frames as frame_ops
+from tickstream.operators import price_summaries, reports
 from tickstream.operators import prices as price_ops
 from tickstream.operators import records as record_ops
-from tickstream.operators import reports
+from tickstream.operators import spreads as spread_ops
 from tickstream.session import ensure_utc, new_run_dir
 from tickstream.sources.tables import (
     read_feed_frames,
@@ -268,3 +269,30 @@ def current_prices_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buy and sell price side by side for every symbol in the price cache."""
     ensure_utc(spark)
     return price_ops.current_prices_all(read_price_cache(spark, tables_dir))
+
+
+def trade_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spread between buyers' and sellers' prices at every trade of the topic."""
+    ensure_utc(spark)
+    records = read_trade_records(spark, tables_dir).drop("published_at")
+    return spread_ops.trade_spreads(record_ops.valid_trades(record_ops.parse_records(records)))
+
+
+def price_distribution(spark: SparkSession, tables_dir: str, summaries: str | None = None) -> DataFrame:
+    """Typical and extreme prices by hour, day and month, from the hourly summaries written to ``summaries``."""
+    ensure_utc(spark)
+    records = read_trade_records(spark, tables_dir).select("value")
+    hourly = price_summaries.hourly_summaries(record_ops.valid_trades(record_ops.parse_records(records)))
+    return price_summaries.price_distribution(_stored(spark, hourly, "price_summaries", summaries))
+
+
+def top_symbols_timeline(spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The most traded symbols of the trailing hour, at every minute of the stored history."""
+    ensure_utc(spark)
+    return reports.top_symbols_timeline(read_minute_bar_store(spark, tables_dir), top_n)
+
+
+def volume_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and volumes of the stored hours with all subtotals."""
+    ensure_utc(spark)
+    return reports.volume_totals(read_hour_bar_store(spark, tables_dir))

@@ -13,6 +13,7 @@ bars, and sum the hours up from them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream.operators import bars as bar_ops
 from tickstream.operators import frames as frame_ops
@@ -78,6 +79,34 @@ def upsert_both(spark: SparkSession, trades: DataFrame, minute_path: str, hour_p
     minutes.unpersist()
 
 
+def repair_late_bars(
+    spark: SparkSession, trades: DataFrame, late: DataFrame, path: str, bucket: str, report_path: str
+) -> DataFrame:
+    """Rebuild the stored bars that the trades in ``late`` missed, and only those, from all ``trades``.
+
+    ``late`` has ``(symbol, made_at)`` of each trade that a bar stream dropped, as ``read_late_trades`` gives
+    them. Returns one row per rebuilt bar, also kept at ``report_path``: ``(symbol, bucket, late_trades, old_transactions,
+    old_volume, num_transactions, total_volume)``. The report is written first; the store gets its values from
+    there. So a repair that was stopped can be made again, and one made twice changes nothing more.
+    """
+    window = F.window("made_at", bar_ops.MINUTE if bucket == "minute" else bar_ops.HOUR)
+    missed = late.groupBy("symbol", window.alias("bar")).agg(F.count(F.lit(1)).alias("late_trades"))
+    touched = trades.withColumn("bar", window).join(missed.select("symbol", "bar"), ["symbol", "bar"], "left_semi")
+    rebuilt = bar_ops.bars_of(touched, "bar", bucket)
+    stored = read_bar_store(spark, path, bucket).select(
+        "symbol", bucket, F.col("num_transactions").alias("old_transactions"), F.col("total_volume").alias("old_volume")
+    )
+    report = (
+        rebuilt.join(missed.select("symbol", F.col("bar.start").alias(bucket), "late_trades"), ["symbol", bucket])
+        .join(stored, ["symbol", bucket], "left")
+        .select("symbol", bucket, "late_trades", "old_transactions", "old_volume", "num_transactions", "total_volume")
+    )
+    report.write.mode("errorifexists").parquet(report_path)
+    report = spark.read.schema(report.schema).parquet(report_path)
+    upsert_bars(spark, report, path, bucket)
+    return report
+
+
 def minute_bar_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the topic's minute bars into the minute store; returns the store."""
     ensure_utc(spark)
