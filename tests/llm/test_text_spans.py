@@ -6,6 +6,7 @@ import base64
 import hashlib
 import json
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,17 @@ def test_keys_of_any_length_and_notation():
             assert [secret_scan._decoded(x) for x in found] == [key]
         for written in (key.hex(), key.hex().upper()):
             assert (0, secret_scan.KINDS.index("key"), len(written)) in secret_scan.find_in_text(written)
+
+
+def test_addresses_of_a_server_log_take_time_in_proportion(spark):
+    # A made-up log. Twice the addresses may take about twice the time, never four times.
+    took = {}
+    for n in (1_000, 50_000, 100_000):
+        log = " ".join(f"10.0.{i % 256}.{i % 100} é" for i in range(n))
+        df = spark.createDataFrame([(1, log)], "doc_id long, text string")
+        begin = time.monotonic()
+        found = personal_data.find_personal_data(df).first().found
+        took[n] = time.monotonic() - begin
+        assert len(found) == n and all(log[s.start : s.end].startswith("10.0.") for s in found[:: n // 100])
+        assert found[-1].end == len(log) - 2
+    assert took[100_000] < 3 * took[50_000] + 1

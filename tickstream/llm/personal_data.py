@@ -109,26 +109,46 @@ KINDS = (
     ),
 )
 CONTEXT_BONUS = 0.2
+TOGETHER = 256
 _FOUND = "array<struct<start:int,kind:int,end:int,score:double>>"
 
 
-def _spans(text: Column, matches: Column, number: int, kind: Kind) -> Column:
+def _starts(lengths: Column) -> Column:
+    """The sum of all lengths before each of an array column.
+
+    Growing an array copies it, so this is done for ``TOGETHER`` lengths at a time, from the sum before them.
+    """
+    parts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.size(lengths) / TOGETHER).cast("int") - 1))
+
+    def part(i: Column) -> Column:
+        places = F.sequence(i * TOGETHER, F.least((i + 1) * TOGETHER, F.size(lengths)) - 1)
+        return F.transform(places, lambda place: F.get(lengths, place))
+
+    def running(values: Column, start: Column) -> Column:
+        def add(state: Column, n: Column) -> Column:
+            return F.struct((state["at"] + n).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+        first = F.struct(start.cast("int").alias("at"), F.array().cast("array<int>").alias("starts"))
+        return F.aggregate(values, first, add, lambda s: s["starts"])
+
+    sums = F.transform(parts, lambda i: F.aggregate(part(i), F.lit(0), lambda a, n: a + n))
+    # A lambda's argument is computed once, however often it is used.
+    before = F.transform(F.array(running(sums, F.lit(0))), lambda b: F.transform(parts, lambda i: running(part(i), F.get(b, i))))
+    return F.flatten(F.get(before, F.lit(0)))
+
+
+def _spans(number: int, kind: Kind) -> Column:
     """Place the matches of a kind: the text between them tells where each starts."""
-    between = F.split(text, kind.pattern, -1)
+    between, matches, ends = (F.col(f"__{kind.name}{part}") for part in ("_gaps", "", "_ends"))
 
-    def step(state: Column, i: Column) -> Column:
-        gap, match = F.get(between, i), F.get(matches, i)
-        start = state["at"] + F.length(gap)
-        end = start + F.length(match)
+    def span(match: Column, i: Column) -> Column:
+        gap, end = F.get(between, i), F.get(ends, i)
         near = F.lower(F.substring(gap, F.greatest(F.lit(1), F.length(gap) - CONTEXT_CHARS + 1), F.lit(CONTEXT_CHARS)))
         score = F.lit(kind.score) + F.when(near.rlike(kind.context), F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0))
-        found = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
-        kept = F.when(kind.confirmed(match), F.array(found)).otherwise(F.array()).cast(_FOUND)
-        return F.struct(end.alias("at"), F.concat(state["found"], kept).alias("found"))
+        found = F.struct((end - F.length(match)).alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
+        return F.when(kind.confirmed(match), found)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
-    placed = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, step, lambda s: s["found"])
-    return F.when(F.size(matches) > 0, placed).otherwise(F.array().cast(_FOUND))
+    return F.array_compact(F.transform(matches, span)).cast(_FOUND)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,8 +160,23 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         every = F.regexp_extract_all("__text", F.lit(kind.pattern), 0)
         return F.when(F.contains("__text", F.lit(kind.needs)), every).otherwise(F.array().cast("array<string>"))
 
+    def lengths(kind: Kind) -> Column:
+        """Of each gap and the match behind it; 0 for no text."""
+        one = F.zip_with(f"__{kind.name}_gaps", f"__{kind.name}", lambda g, m: F.length(g) + F.coalesce(F.length(m), F.lit(0)))
+        return F.when(F.size(f"__{kind.name}") > 0, one).otherwise(F.array(F.lit(0)))
+
+    def ends(kind: Kind) -> Column:
+        """Where each match ends: what is before the gap behind it."""
+        return F.slice(_starts(F.col(f"__{kind.name}_lengths")), 2, F.size(f"__{kind.name}"))
+
     proposed = computed_once(texts, ["__id", "__text"], **{f"__{k.name}": matches(k) for k in KINDS})
-    spans = [_spans(F.col("__text"), F.col(f"__{k.name}"), i, k) for i, k in enumerate(KINDS)]
+    kept = ["__id", *[f"__{k.name}" for k in KINDS]]
+    no_gaps = F.array().cast("array<string>")
+    gaps = {f"__{k.name}_gaps": F.when(F.size(f"__{k.name}") > 0, F.split("__text", k.pattern, -1)).otherwise(no_gaps) for k in KINDS}
+    proposed = computed_once(proposed, kept, **gaps)
+    proposed = computed_once(proposed, proposed.columns, **{f"__{k.name}_lengths": lengths(k) for k in KINDS})
+    proposed = computed_once(proposed, proposed.columns, **{f"__{k.name}_ends": ends(k) for k in KINDS})
+    spans = [_spans(i, k) for i, k in enumerate(KINDS)]
     return proposed.select(F.col("__id").alias(id_col), F.array_sort(F.concat(*spans)).alias("found"))
 
 
