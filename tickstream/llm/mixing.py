@@ -147,7 +147,8 @@ def mix(
         """The moment t at which the source's demand, the integral of its weight up to t, reaches the copy."""
         first, rise = plan["start_weight"], (plan["end_weight"] - plan["start_weight"]) / 2
         demand = (first + rise) * (start + inside) / plan["source_taken"]
-        return 2 * demand / (first + F.sqrt(F.greatest(first * first + 4 * rise * demand, F.lit(0.0))))
+        moment = 2 * demand / (first + F.sqrt(F.greatest(first * first + 4 * rise * demand, F.lit(0.0))))
+        return F.when(demand > 0, moment).otherwise(F.lit(0.0))  # a weight that starts at 0 has no moment for no demand
 
     return joined.withColumn("__starts", bucket_starts).select(
         *[c for c in docs.columns if c != "mix"],
