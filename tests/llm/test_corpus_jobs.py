@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.conftest import sample
 from tickstream.llm import chat, exact_copies, mixing, packing, queries, toxicity, url_filter
 from tickstream.llm.common import connected_components
-from tickstream.llm.tokens import ids_by_word, tokenizer
+from tickstream.llm.tokens import WordIds, tokenizer
 
 FOLDERS = ["sf0.01", "odd"]
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -142,7 +142,7 @@ def test_token_ids_by_word_are_those_of_whole_texts():
     rng = np.random.default_rng(5)
     texts = ["", " ", *("".join(rng.choice(parts, rng.integers(1, 20))) for _ in range(500))]
     want = [np.array(tokenizer(path).encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
-    assert [ids for at in range(0, len(texts), 50) for ids in ids_by_word(path, texts[at : at + 50])] == want
+    assert [ids for at in range(0, len(texts), 50) for ids in WordIds(path).encode(texts[at : at + 50])] == want
 
 
 def test_packing_plans_take_every_piece():
@@ -241,3 +241,11 @@ def test_connected_components(spark):
     want = {i: 0 for i in range(41)} | {100: 90, 90: 90, 95: 90, 200: 199, 199: 199}
     assert sorted(map(tuple, got)) == sorted(want.items())
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_mix_of_weights_that_start_or_end_at_zero(spark):
+    # Made-up documents; some sources also have ones without words.
+    rows = [(i, "a b " * (i % 3), f"s{i % 2}") for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(df, schedules=((2.0, 0.0), (0.0, 2.0))).select("mix.*").collect()
+    assert len(mixed) == 60 and all(0 <= p <= 1 for r in mixed for p in r.positions)

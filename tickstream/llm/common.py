@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from itertools import chain
 
@@ -22,9 +23,10 @@ def materialize(df: DataFrame) -> DataFrame:
     Later steps then neither recompute it nor depend on the executors that made it. So nothing
     needs the shuffle files of earlier steps any more. Spark removes them once the JVM has collected
     the plans they belong to, which is asked for here: a large driver heap could take hours to fill,
-    and the executors' disks less.
+    and the executors' disks less. Python goes first, as it holds plans with Python functions in cycles.
     """
     work_root(df.sparkSession)
+    gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.checkpoint()
 

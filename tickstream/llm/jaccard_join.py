@@ -51,7 +51,7 @@ FREQUENT = 30  # sets with a key from which it is used last
 ALWAYS = -(2**30)  # the place of keys that are used in any case
 THIN_COST = 1000.0
 DOCS_PER_TASK = 4_000
-TEXTS = 500  # texts at a time
+TEXTS = 100  # texts at a time
 SKETCH_BITS = 2048
 ROWS_AT_ONCE = 64
 KEYS_AT_ONCE = 400_000  # held by a task before it passes them on

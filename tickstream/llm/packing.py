@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.llm.common import in_small_batches, materialize
-from tickstream.llm.tokens import ids_by_word
+from tickstream.llm.tokens import WordIds
 
 CAPACITY = 4096
 CLOSING_ID = 1
@@ -62,11 +62,12 @@ def token_pieces(
     closing = np.array([CLOSING_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordIds(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)
                 found = []
-                for row, ids in enumerate(ids_by_word(tokenizer_path, part.column(1).to_pylist())):
+                for row, ids in enumerate(words.encode(part.column(1).to_pylist())):
                     ids += closing
                     for number, start in enumerate(range(0, len(ids), 4 * capacity)):
                         piece = ids[start : start + 4 * capacity]

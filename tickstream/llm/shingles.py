@@ -8,7 +8,7 @@ an empty set.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -31,25 +31,47 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@cache
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
+    return _kept_powers(2 * CHUNK_BYTES) if length <= 2 * CHUNK_BYTES else _kept_powers.__wrapped__(length)
+
+
+@cache
+def _kept_powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     factors = np.full((2, length), _BASE, np.uint64)
     factors[1] = pow(_BASE, -1, 2**64)
     factors[:, 0] = 1
     return tuple(np.multiply.accumulate(factors, axis=1))
 
 
+def _pieces(raw: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive pieces of a buffer that cut no word and, but for very long words, hold about ``CHUNK_BYTES``."""
+    start = 0
+    while start < len(raw):
+        end, step = start, CHUNK_BYTES
+        while end < len(raw):
+            spaces = np.flatnonzero(_IS_SPACE[raw[end : end + step]])
+            end += int(spaces[-1]) + 1 if len(spaces) else step
+            if len(spaces):
+                break
+        yield start, min(end, len(raw))
+        start = end
+
+
 def _word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of each word of a buffer of UTF-8 bytes that ends with white space."""
+    found = [_hashes_of_piece(raw[start:end], start) for start, end in _pieces(raw)]
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _hashes_of_piece(raw: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray]:
     space = _IS_SPACE[raw]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edge[::2], edge[1::2]
-    size = 1 << max(19, int(len(raw)).bit_length())
-    up, down = _powers(size)
+    up, down = _powers(len(raw))
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(np.where(space, np.uint64(0), (_LOWER[raw].astype(np.uint64) + np.uint64(1)) * up[: len(raw)]), out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * down[starts]), starts
+    return scramble((sums[ends] - sums[starts]) * down[starts]), starts + offset
 
 
 def _joined(words: np.ndarray, count: int) -> np.ndarray:

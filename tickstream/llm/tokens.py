@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 # str.split also splits at these characters; for a tokenizer they belong to words.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WORDS = re.compile(r"[\S\x1c-\x1f]+")
-MAX_WORDS = 800_000  # words kept in a task's memory, about 160 MB; then it starts anew
+MAX_WORDS = 400_000  # words kept in a task's memory, about 80 MB; then it starts anew
 
 
 @cache
@@ -27,30 +27,32 @@ def tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-@cache
-def _word_ids(path: str) -> dict[str, bytes]:
-    return {}
-
-
-def ids_by_word(path: str, texts: list[str]) -> Iterator[bytes]:
-    """For each text its ids as little-endian unsigned 32-bit numbers.
+class WordIds:
+    """Ids of the words that a task has met. It ends with the task, as Spark goes on using the process.
 
     Only for tokenizers that split at white space and keep none of it.
     """
-    known = _word_ids(path)
-    if len(known) > MAX_WORDS:
-        known.clear()
-    words = [WORDS.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
-    new = list(set().union(*words).difference(known))
-    if new:
-        # One text of all new words; the place of each token tells whose it is.
-        encoded = tokenizer(path).encode(" ".join(new), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        places = np.array([start for start, _ in encoded.offsets], np.int64)
-        ends = np.searchsorted(places, np.cumsum([len(word) + 1 for word in new])) * 4
-        start = 0
-        for word, end in zip(new, ends.tolist()):
-            known[word] = ids[start:end]
-            start = end
-    for text in words:
-        yield b"".join(map(known.__getitem__, text))
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """For each text its ids as little-endian unsigned 32-bit numbers."""
+        known = self.known
+        if len(known) > MAX_WORDS:
+            known.clear()
+        words = [WORDS.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
+        new = list(set().union(*words).difference(known))
+        if new:
+            # One text of all new words; the place of each token tells whose it is.
+            encoded = tokenizer(self.path).encode(" ".join(new), add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            places = np.array([start for start, _ in encoded.offsets], np.int64)
+            ends = np.searchsorted(places, np.cumsum([len(word) + 1 for word in new])) * 4
+            start = 0
+            for word, end in zip(new, ends.tolist()):
+                known[word] = ids[start:end]
+                start = end
+        for text in words:
+            yield b"".join(map(known.__getitem__, text))
