@@ -12,7 +12,8 @@ from tests import pyoracle as po
 from tests.conftest import sample
 from tests.rows import diff, plain, python_rows, spark_rows
 from tickstream.plans import stores
-from tickstream.sources.stores import copy_bar_store, read_bar_store, upsert_bars
+from tickstream.sources.stores import compact_bar_store, read_bar_store, upsert_bars
+from tickstream.sources.versions import versions
 
 
 def widened(rows, bucket):
@@ -104,9 +105,53 @@ def test_readers_find_all_bars_while_others_are_written(spark):
             assert read_bar_store(spark, path, "minute").count() == 50
         writer.result()
     assert {r.total_volume for r in read_bar_store(spark, path, "minute").collect()} == {15}
-    copy_bar_store(spark, path, path + "-new", "minute")
-    assert spark.read.parquet(path + "-new").count() == 50
-    assert spark_rows(read_bar_store(spark, path + "-new", "minute")) == spark_rows(read_bar_store(spark, path, "minute"))
+    before = spark_rows(read_bar_store(spark, path, "minute"))
+    compact_bar_store(spark, path, "minute")
+    assert spark_rows(read_bar_store(spark, path, "minute")) == before
+
+
+def test_compacted_stores_stay_small_and_readable(spark):
+    path = tempfile.mkdtemp(prefix="store-") + "/minutes"
+    schema = "symbol string, minute timestamp, num_transactions long, total_volume long"
+    sizes = []
+    for n in range(12):
+        upsert_bars(spark, spark.createDataFrame([(f"S{n % 3}", dt.datetime(2024, 1, 1), 1, n)], schema), path, "minute")
+        if n % 3 == 2:
+            reader = read_bar_store(spark, path, "minute")  # begun before the compaction
+            compact_bar_store(spark, path, "minute")
+            assert {r.total_volume for r in reader.collect()} == {n - 2, n - 1, n}
+            sizes.append(len(versions(spark, path)))
+    assert {r.symbol: r.total_volume for r in read_bar_store(spark, path, "minute").collect()} == {"S0": 9, "S1": 10, "S2": 11}
+    assert sizes[1:] == sizes[1:2] * 3
+    compact_bar_store(spark, path, "minute")  # nothing new: nothing to do
+    assert len(versions(spark, path)) == sizes[-1]
+
+
+def test_store_compaction_equals_backfill(spark, topic):
+    path, _ = topic
+    got, want = spark_rows(stores.bar_store_compaction(spark, path)), spark_rows(stores.bar_backfill(spark, path))
+    assert got == want, diff(got, want)
+
+
+def test_retention_moves_old_minutes_into_hours(spark):
+    path = sample("odd")
+    cutoff = dt.datetime(2026, 3, 5)
+    minutes, hours = (widened(po.table(path, f"{b}_bar_store"), b) for b in ("minute", "hour"))
+    rolled = {}
+    for symbol, minute, count, volume in minutes:
+        if minute < cutoff:
+            of_hour = rolled.setdefault((symbol, minute.replace(minute=0)), [None, None])
+            for i, value in enumerate((count, volume)):
+                of_hour[i] = value if of_hour[i] is None else of_hour[i] + (value or 0)
+    known = {(r[0], r[1]) for r in hours}
+    want = [("minute_bar_store", *r) for r in set(minutes) if r[1] >= cutoff]
+    want += [("hour_bar_store", *r) for r in set(hours)] + [("hour_bar_store", *k, *v) for k, v in rolled.items() if k not in known]
+    store_dir = tempfile.mkdtemp(prefix="store-")
+    for _ in range(2):
+        got = spark_rows(stores.bar_retention(spark, path, store_dir))
+        assert got == python_rows(want), diff(got, python_rows(want))
+    with pytest.raises(ValueError):
+        stores.bar_retention(spark, path, store_dir, keep_days=0)
 
 
 def test_hours_with_absurd_sizes(spark):

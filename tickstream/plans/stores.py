@@ -12,16 +12,20 @@ bars, and sum the hours up from them.
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.functions.times import as_utc
 from tickstream.operators import bars as bar_ops
 from tickstream.operators import frames as frame_ops
 from tickstream.operators import prices as price_ops
 from tickstream.operators import records as record_ops
 from tickstream.session import ensure_utc, new_run_dir
 from tickstream.sources.stores import (
-    path_exists,
+    compact_bar_store,
     read_bar_store,
     read_price_cache_store,
     upsert_bars,
@@ -35,6 +39,7 @@ from tickstream.sources.tables import (
     read_trade_archive,
     read_trade_records,
 )
+from tickstream.sources.versions import path_exists
 
 MINUTE_STORE = "minute_bar_store"
 HOUR_STORE = "hour_bar_store"
@@ -107,6 +112,65 @@ def repair_late_bars(
     return report
 
 
+def expire_minute_bars(spark: SparkSession, minute_path: str, hour_path: str, cutoff: dt.datetime) -> None:
+    """Remove the stored minute bars before ``cutoff``, a full hour, and keep their totals as hour bars.
+
+    Hours that the hour store has already stay as they are. The hours are stored first, so a run that was
+    stopped can be made again.
+    """
+    old = read_bar_store(spark, minute_path, "minute").where(F.col("minute") < F.lit(cutoff))
+    stored = read_bar_store(spark, hour_path, "hour").select("symbol", "hour")
+    upsert_bars(spark, bar_ops.hours_from_minutes(old).join(stored, ["symbol", "hour"], "left_anti"), hour_path, "hour")
+    compact_bar_store(spark, minute_path, "minute", keep=F.col("minute") >= F.lit(cutoff))
+
+
+def bar_retention(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, keep_days: int = 7, as_of: str | None = "2026-03-12T17:45:30Z"
+) -> DataFrame:
+    """Expire minute bars from before the last ``keep_days`` whole days; returns both stores."""
+    if keep_days < 1:
+        raise ValueError("keep_days must be at least 1")
+    ensure_utc(spark)
+    root = _store_dir(spark, store_dir, "bar_retention")
+    minute_path = open_bar_store(spark, tables_dir, root, MINUTE_STORE)
+    hour_path = open_bar_store(spark, tables_dir, root, HOUR_STORE)
+    today = (as_utc(as_of) or dt.datetime.now(dt.timezone.utc)).replace(hour=0, minute=0, second=0, microsecond=0)
+    expire_minute_bars(spark, minute_path, hour_path, today - dt.timedelta(days=keep_days))
+    return read_stores(spark, minute_path, hour_path)
+
+
+def bar_store_compaction(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Upsert the topic's bars day by day, while another thread compacts both stores and reads them; returns them."""
+    ensure_utc(spark)
+    root = _store_dir(spark, store_dir, "bar_store_compaction")
+    trades = record_ops.valid_trades(record_ops.parse_records(read_trade_records(spark, tables_dir)))
+    minutes = bar_ops.bar_sums(trades, bar_ops.MINUTE, "minute").persist()
+    bars = {"minute": bar_ops.in_64_bits(minutes), "hour": bar_ops.hours_from_minutes(minutes)}
+    paths = {b: open_bar_store(spark, tables_dir, root, s) for b, s in (("minute", MINUTE_STORE), ("hour", HOUR_STORE))}
+    days = [row.day for row in minutes.select(F.to_date("minute").alias("day")).distinct().orderBy("day").collect()]
+
+    def write() -> None:
+        for day in days:
+            for bucket, path in paths.items():
+                upsert_bars(spark, bars[bucket].where(F.to_date(bucket) == F.lit(day)), path, bucket)
+
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(write)
+        seen = dict.fromkeys(paths, 0)
+        while not writing.done():
+            for bucket, path in paths.items():
+                compact_bar_store(spark, path, bucket)
+                found, keys = read_bar_store(spark, path, bucket).agg(F.count("*"), F.count_distinct("symbol", bucket)).first()
+                if found < seen[bucket] or keys != found:
+                    raise RuntimeError(f"a read of {path} missed bars or found some twice")
+                seen[bucket] = found
+        writing.result()
+    minutes.unpersist()
+    for bucket, path in paths.items():
+        compact_bar_store(spark, path, bucket)
+    return read_stores(spark, paths["minute"], paths["hour"])
+
+
 def minute_bar_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the topic's minute bars into the minute store; returns the store."""
     ensure_utc(spark)

@@ -1,8 +1,8 @@
 """Readers and keyed stores: batch tables, streams, bar stores and the price cache."""
 
 from tickstream.sources.stores import (
-    copy_bar_store,
-    copy_price_cache,
+    compact_bar_store,
+    compact_price_cache,
     create_bar_store,
     create_price_cache,
     read_bar_store,
@@ -32,8 +32,8 @@ from tickstream.sources.tables import (
 
 __all__ = [
     "TRADE_KEY",
-    "copy_bar_store",
-    "copy_price_cache",
+    "compact_bar_store",
+    "compact_price_cache",
     "create_bar_store",
     "create_price_cache",
     "file_stream",

@@ -5,80 +5,54 @@ A bar store is partitioned by ``bar_date`` (the UTC date of the bucket) and keye
 a written row replaces the stored row of its key and never adds to it, so a replayed
 micro-batch or a re-run backfill is harmless.
 
-An upsert writes only its own rows, stamped with the time of the write, and leaves
-the stored files alone. Readers take the latest row of each key. So a write costs as
-much as its batch, however large the store is, and a reader or a crash in the middle
-of a write finds every row that was stored before. Each store has one writer at a
-time, whose clock must not run backwards between writes.
-
-Replaced rows stay on disk until ``copy_bar_store`` or ``copy_price_cache`` writes
-the latest rows to a new store, in larger files. Run that from time to time, as for
-any table that streams write to.
+An upsert writes only its own rows, as a version of its own (``sources.versions``), and
+leaves the stored files alone. Readers take the latest row of each key. So a write costs as
+much as its batch, however large the store is, and a reader sees the store as it was after
+some whole write. Each store has one writer at a time.
+
+Replaced rows and small files pile up until ``compact_bar_store`` or ``compact_price_cache`` writes the
+latest rows as one new version in larger files. Run that from time to time, in the process that
+writes, from another thread if the writer should go on.
 """
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tickstream.schemas import PRICE_CACHE, bar_schema
 from tickstream.session import ensure_utc
 from tickstream.sources.tables import widen_bars
+from tickstream.sources.versions import (
+    VERSION,
+    make_folder,
+    next_version,
+    read_versions,
+    replace_all,
+    versions,
+    write_version,
+)
 
 PARTITION_COLUMN = "bar_date"
-WRITTEN = "written_us"
-
-
-def _on_file_system(spark: SparkSession, path: str):
-    """The file system of ``path`` (local, HDFS or object store), and ``path`` in its form."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists."""
-    fs, hpath = _on_file_system(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create the folder ``path`` unless it exists."""
-    fs, hpath = _on_file_system(spark, path)
-    fs.mkdirs(hpath)
-
-
-def rename(spark: SparkSession, path: str, new_path: str) -> bool:
-    """Give ``path`` a new name at once. False if that name is taken or ``path`` is gone."""
-    fs, hpath = _on_file_system(spark, path)
-    return bool(fs.rename(hpath, _on_file_system(spark, new_path)[1]))
-
-
-def _stamped(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(WRITTEN, F.lit(time.time_ns() // 1000))
 
 
 def _latest(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(*[F.max_by(name, WRITTEN).alias(name) for name in values])
+    return rows.groupBy(*key).agg(*[F.max_by(name, VERSION).alias(name) for name in values])
 
 
 def _bar_file_schema(bucket: str) -> StructType:
-    return StructType(
-        bar_schema(bucket).fields + [StructField(WRITTEN, LongType()), StructField(PARTITION_COLUMN, DateType())]
-    )
+    return StructType([*bar_schema(bucket).fields, StructField(PARTITION_COLUMN, DateType())])
 
 
 def create_bar_store(spark: SparkSession, path: str, bucket: str) -> None:
     """Create an empty bar store at ``path`` unless one exists."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], _bar_file_schema(bucket)).write.partitionBy(PARTITION_COLUMN).parquet(path)
+    make_folder(spark, path)
 
 
-def read_bar_store(spark: SparkSession, path: str, bucket: str) -> DataFrame:
+def read_bar_store(spark: SparkSession, path: str, bucket: str, found: list[int] | None = None) -> DataFrame:
     """The bars of a store, one per ``(symbol, bucket)``, with the ``bar_date`` partition column."""
-    rows = spark.read.schema(_bar_file_schema(bucket)).parquet(path)
+    rows = read_versions(spark, path, _bar_file_schema(bucket), found)
     bars = _latest(rows, ["symbol", bucket, PARTITION_COLUMN], ["num_transactions", "total_volume"])
     return bars.select(*bar_schema(bucket).names, PARTITION_COLUMN)
 
@@ -90,37 +64,39 @@ def upsert_bars(spark: SparkSession, bars: DataFrame, path: str, bucket: str) ->
     bars twice leaves the store as applying them once.
     """
     ensure_utc(spark)
-    create_bar_store(spark, path, bucket)
-    rows = _stamped(widen_bars(bars, bucket)).withColumn(PARTITION_COLUMN, F.to_date(F.col(bucket)))
-    rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    rows = widen_bars(bars, bucket).withColumn(PARTITION_COLUMN, F.to_date(F.col(bucket)))
+    write_version(rows, path, next_version(versions(spark, path)), PARTITION_COLUMN)
 
 
-def copy_bar_store(spark: SparkSession, path: str, new_path: str, bucket: str) -> None:
-    """Write the bars of the store at ``path`` to a new store, without the replaced rows."""
-    upsert_bars(spark, read_bar_store(spark, path, bucket).drop(PARTITION_COLUMN), new_path, bucket)
+def compact_bar_store(spark: SparkSession, path: str, bucket: str, keep: Column | None = None) -> None:
+    """Replace the versions of a store by one, in place, while others read and write it.
 
-
-def _cache_file_schema() -> StructType:
-    return StructType(PRICE_CACHE.fields + [StructField(WRITTEN, LongType())])
+    With ``keep``, only the bars for which it is true stay; bars must not be written meanwhile.
+    """
+    ensure_utc(spark)
+    found = versions(spark, path)
+    if found and (keep is not None or found[-1] % 2):
+        bars = read_bar_store(spark, path, bucket, found)
+        replace_all(bars if keep is None else bars.where(keep), path, found, PARTITION_COLUMN)
 
 
 def create_price_cache(spark: SparkSession, path: str) -> None:
     """Create an empty price cache at ``path`` unless one exists."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], _cache_file_schema()).write.parquet(path)
+    make_folder(spark, path)
 
 
-def read_price_cache_store(spark: SparkSession, path: str) -> DataFrame:
+def read_price_cache_store(spark: SparkSession, path: str, found: list[int] | None = None) -> DataFrame:
     """All ``(cache_key, price_text)`` entries of a price cache."""
-    return _latest(spark.read.schema(_cache_file_schema()).parquet(path), ["cache_key"], ["price_text"])
+    return _latest(read_versions(spark, path, PRICE_CACHE, found), ["cache_key"], ["price_text"])
 
 
 def upsert_price_cache(spark: SparkSession, entries: DataFrame, path: str) -> None:
     """Overwrite the cache entries named in ``entries`` (one row per ``cache_key``), keep the rest."""
-    create_price_cache(spark, path)
-    _stamped(entries.select("cache_key", "price_text")).write.mode("append").parquet(path)
+    write_version(entries.select("cache_key", "price_text"), path, next_version(versions(spark, path)))
 
 
-def copy_price_cache(spark: SparkSession, path: str, new_path: str) -> None:
-    """Write the entries of the cache at ``path`` to a new cache, without the replaced ones."""
-    upsert_price_cache(spark, read_price_cache_store(spark, path), new_path)
+def compact_price_cache(spark: SparkSession, path: str) -> None:
+    """Replace the versions of a price cache by one, in place, while others read and write it."""
+    found = versions(spark, path)
+    if found and found[-1] % 2:
+        replace_all(read_price_cache_store(spark, path, found), path, found)

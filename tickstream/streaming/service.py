@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators.frames import SUBSCRIBED_SYMBOLS
 from tickstream.schemas import PUBLISHED_RECORDS
-from tickstream.sources.stores import make_folder, upsert_bars
+from tickstream.sources.stores import upsert_bars
 from tickstream.sources.streams import file_stream
+from tickstream.sources.versions import make_folder
 from tickstream.streaming.bars import start_bar_aggregation
 from tickstream.streaming.feed import start_feed_ingest
 
