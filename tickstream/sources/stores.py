@@ -25,7 +25,7 @@ from tickstream.schemas import PRICE_CACHE, bar_schema
 from tickstream.session import ensure_utc
 from tickstream.sources.tables import widen_bars
 from tickstream.sources.versions import (
-    VERSION,
+    latest_rows,
     make_folder,
     next_version,
     read_versions,
@@ -37,10 +37,6 @@ from tickstream.sources.versions import (
 PARTITION_COLUMN = "bar_date"
 
 
-def _latest(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(*[F.max_by(name, VERSION).alias(name) for name in values])
-
-
 def _bar_file_schema(bucket: str) -> StructType:
     return StructType([*bar_schema(bucket).fields, StructField(PARTITION_COLUMN, DateType())])
 
@@ -53,7 +49,7 @@ def create_bar_store(spark: SparkSession, path: str, bucket: str) -> None:
 def read_bar_store(spark: SparkSession, path: str, bucket: str, found: list[int] | None = None) -> DataFrame:
     """The bars of a store, one per ``(symbol, bucket)``, with the ``bar_date`` partition column."""
     rows = read_versions(spark, path, _bar_file_schema(bucket), found)
-    bars = _latest(rows, ["symbol", bucket, PARTITION_COLUMN], ["num_transactions", "total_volume"])
+    bars = latest_rows(rows, ["symbol", bucket, PARTITION_COLUMN], ["num_transactions", "total_volume"])
     return bars.select(*bar_schema(bucket).names, PARTITION_COLUMN)
 
 
@@ -87,7 +83,7 @@ def create_price_cache(spark: SparkSession, path: str) -> None:
 
 def read_price_cache_store(spark: SparkSession, path: str, found: list[int] | None = None) -> DataFrame:
     """All ``(cache_key, price_text)`` entries of a price cache."""
-    return _latest(read_versions(spark, path, PRICE_CACHE, found), ["cache_key"], ["price_text"])
+    return latest_rows(read_versions(spark, path, PRICE_CACHE, found), ["cache_key"], ["price_text"])
 
 
 def upsert_price_cache(spark: SparkSession, entries: DataFrame, path: str) -> None:

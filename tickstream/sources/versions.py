@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 VERSION = "version"
@@ -70,6 +71,11 @@ def read_versions(spark: SparkSession, path: str, schema: StructType, found: lis
     return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{VERSION}={v}" for v in wanted])
 
 
+def latest_rows(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """Of the rows of ``read_versions`` the latest one of each key."""
+    return rows.groupBy(*key).agg(*[F.max_by(name, VERSION).alias(name) for name in values])
+
+
 def next_version(found: list[int]) -> int:
     """An odd version later than all others, from the clock unless it runs behind."""
     after = max(found, default=-1)
