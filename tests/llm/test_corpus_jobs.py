@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.conftest import sample
-from tickstream.llm import chat, exact_copies, mixing, packing, queries, toxicity, url_filter
+from tickstream.llm import chat, exact_copies, mixing, packing, queries, tokens, toxicity, url_filter
 from tickstream.llm.common import connected_components
 from tickstream.llm.tokens import WordIds, tokenizer
 
@@ -142,7 +142,11 @@ def test_token_ids_by_word_are_those_of_whole_texts():
     rng = np.random.default_rng(5)
     texts = ["", " ", *("".join(rng.choice(parts, rng.integers(1, 20))) for _ in range(500))]
     want = [np.array(tokenizer(path).encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
-    assert [ids for at in range(0, len(texts), 50) for ids in WordIds(path).encode(texts[at : at + 50])] == want
+    with WordIds(path) as words:
+        assert [ids for at in range(0, len(texts), 50) for ids in words.encode(texts[at : at + 50])] == want
+    assert tokens._known
+    tokens._forget_if_idle()
+    assert not tokens._known
 
 
 def test_packing_plans_take_every_piece():

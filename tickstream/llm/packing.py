@@ -62,7 +62,10 @@ def token_pieces(
     closing = np.array([CLOSING_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        with WordIds(tokenizer_path) as words:
+            yield from cut_with(words, batches)
+
+    def cut_with(words: WordIds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)

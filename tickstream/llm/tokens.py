@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 from collections.abc import Iterator
 from functools import cache
 
@@ -18,7 +19,8 @@ from tokenizers import Tokenizer
 # str.split also splits at these characters; for a tokenizer they belong to words.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WORDS = re.compile(r"[\S\x1c-\x1f]+")
-MAX_WORDS = 400_000  # words kept in a task's memory, about 80 MB; then it starts anew
+MAX_WORDS = 600_000  # words kept by a process, about 120 MB; then it starts anew
+KEEP_SECONDS = 5  # for the next task
 
 
 @cache
@@ -27,15 +29,41 @@ def tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+_lock = threading.Lock()
+_known: dict[str, dict[str, bytes]] = {}
+_users = 0
+
+
+def _forget_if_idle() -> None:
+    with _lock:
+        if not _users:
+            _known.clear()
+
+
 class WordIds:
-    """Ids of the words that a task has met. It ends with the task, as Spark goes on using the process.
+    """Ids of the words met so far, for the time of a ``with`` block.
 
-    Only for tokenizers that split at white space and keep none of it.
+    Only for tokenizers that split at white space and keep none of it. Tasks that follow one another in a
+    process share the words. Spark keeps the process for other work, so they are forgotten soon after the last one.
     """
 
     def __init__(self, path: str) -> None:
         self.path = path
-        self.known: dict[str, bytes] = {}
+
+    def __enter__(self) -> WordIds:
+        global _users
+        with _lock:
+            _users += 1
+            self.known = _known.setdefault(self.path, {})
+        return self
+
+    def __exit__(self, *error) -> None:
+        global _users
+        with _lock:
+            _users -= 1
+        timer = threading.Timer(KEEP_SECONDS, _forget_if_idle)
+        timer.daemon = True
+        timer.start()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
