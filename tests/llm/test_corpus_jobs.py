@@ -62,6 +62,37 @@ def test_chat_windows_repeat_system_and_history(spark):
     assert chat.conversation_digests(chat.format_conversations(df.limit(0), queries.tokenizer_file("byte_bpe_50k.json"))).count() == 0
 
 
+def test_chat_windows_are_full(spark):
+    turns = spark.read.parquet(f"{sample('sf0.01')}/conversations.parquet")
+    # A made-up long conversation as well, which is cut into parts.
+    long = spark.range(3000).selectExpr("-5L AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "repeat('word ', 20 + id * 7 % 90) AS text")
+    path = queries.tokenizer_file("byte_bpe_50k.json")
+    windows = defaultdict(list)
+    for r in chat.format_conversations(turns.select(long.columns).union(long), path, 2048, 256).collect():
+        tokens = [len(tokenizer(path).encode(said).ids) + chat.TURN_TOKENS for _, said in chat.read_turns(r.text)]
+        windows[r.conv_id].append((r.window, sum(tokens), tokens[r.repeated]))
+    filled = [tokens for _, tokens, _ in sorted(windows.pop(-5))[:-1]]
+    assert np.mean(filled) > 0.9 * 2048 and max(filled) <= 2048
+    pairs = [pair for found in windows.values() for pair in zip(sorted(found), sorted(found)[1:])]
+    assert pairs and all(tokens <= 2048 < tokens + following for (_, tokens, _), (_, _, following) in pairs)
+
+
+def test_answers_keep_their_question(spark):
+    # Made-up turns. The system turn leaves room for little else; some questions are longer than the history.
+    turns = [(1, 0, "system", "rule " * 1900), *[(1, i, ("assistant", "user")[i % 2], f"{i} " + "so " * (i % 5 * 90)) for i in range(1, 200)]]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = chat.format_conversations(df, queries.tokenizer_file("byte_bpe_50k.json")).collect()
+    seen = 0
+    for row in rows:
+        read = chat.read_turns(row.text)
+        assert [role for role, _ in read].count("system") == 1
+        for (_, question), (role, answer) in list(zip(read, read[1:]))[max(0, row.repeated - 1) :]:
+            if role == "assistant":
+                assert int(answer.split()[0]) == int(question.split()[0]) + 1
+                seen += 1
+    assert seen == 99
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_exact_copies_of_documents(spark, folder):
     docs = queries.documents(spark, sample(folder)).collect()

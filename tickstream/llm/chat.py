@@ -5,18 +5,17 @@ Each turn is written as ``<|im_start|>role``, a line break, the text and
 becomes ``<\\``), so no text can forge a control string, and reading back
 restores every text exactly.
 
-Running sums of the tokens before each turn cut a conversation into spans at
-turn ends. A window holds the system turn that opens the conversation, whole
-turns of up to ``history`` tokens from before the span, then the span. The loss
-mask covers each assistant text in the window of its span only; where it is
-repeated as history it is masked out.
-
-Spans are as long as half of what the system turn and the history leave of the
-budget, since a span's last turn may run over its end. So a window exceeds the
-budget only if one of its turns is longer than that half; turns are never cut.
-
-Running sums are taken over stretches of ``STRETCH`` turn numbers and then over
-the stretches, so a very long conversation is shared by many tasks.
+A window holds the system turn that opens the conversation, whole turns that start at
+most ``history`` tokens before its span, and then the span: as many whole turns as the
+budget has room for. An answer that opens a span always has the turn before it repeated,
+however long. The loss mask covers each assistant text in the window of its span only;
+where it is repeated as history it is masked out. Turns are never cut, so a window exceeds
+the budget only if one turn, the question before it and the system turn are too long together.
+
+Running sums of the tokens before each turn cut a conversation into parts of ``PART``
+budgets, which are divided into spans independently. So a very long conversation is
+shared by many tasks, and only the last window of a part may be far from full.
+The sums are taken over stretches of ``STRETCH`` turn numbers and then over the stretches.
 
 A null role or text counts as empty. Turns are ordered by turn number (null
 first), then role and text; repeated rows are turns of their own. An empty table
@@ -39,6 +38,8 @@ from tickstream.llm.tokens import tokenizer
 START, END = "<|im_start|>", "<|im_end|>\n"
 TURN_TOKENS = 5  # the marks of a turn
 STRETCH = 256
+PART = 16
+PARTS_AT_ONCE = 100
 
 _ESCAPED = {"|": "<|", "\\": "<\\", "n": "\n"}
 
@@ -63,6 +64,27 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in turns]
 
 
+def span_from(turns: list[dict], at: int, budget: int, history: int, fixed: int) -> tuple[int, int]:
+    """The first turn to repeat before the span that starts at turn ``at``, and the end of that span.
+
+    ``fixed`` tokens of the budget are taken already.
+    """
+    first, end = at, at + 1
+    used = fixed + turns[at]["tokens"]
+    while first:
+        turn = turns[first - 1]
+        is_question = first == at and turns[at]["role"] == "assistant"
+        is_near = turn["start"] + history >= turns[at]["start"] and used + turn["tokens"] <= budget
+        if not (is_question or is_near):
+            break
+        first -= 1
+        used += turn["tokens"]
+    while end < len(turns) and used + turns[end]["tokens"] <= budget:
+        used += turns[end]["tokens"]
+        end += 1
+    return first, end
+
+
 def _token_counts(path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tokenizer(path)
@@ -80,6 +102,7 @@ def format_conversations(
 ) -> DataFrame:
     """Windows ``(conv, window, text, repeated, loss)`` of turns with columns ``turn``, ``role`` and ``text``.
 
+    ``window`` is the number of the conversation's tokens before the span, so windows sort by it.
     ``repeated`` counts the turns at the window's start that other windows hold
     too; ``loss`` lists the ``[start, end)`` code points of ``text`` to learn from.
     """
@@ -108,55 +131,55 @@ def format_conversations(
         F.when(opening["__role"] == "system", opening).alias("__system"),
     )
     earlier = Window.partitionBy("__conv", "__stretch").orderBy(in_order).rowsBetween(Window.unboundedPreceding, -1)
-    span = F.greatest(F.lit(1), F.floor((F.lit(budget - history) - F.coalesce("__system.__tokens", F.lit(0))) / 2))
-    placed = (
-        counted.join(
-            stretches,
-            F.col("__conv").eqNullSafe(F.col("__of")) & F.col("__stretch").eqNullSafe(F.col("__part")),
-        )
-        .withColumn("__start", F.col("__before") + F.coalesce(F.sum("__tokens").over(earlier), F.lit(0)))
-        .withColumn("__span", span)
-        .withColumn("__window", F.floor(F.col("__start") / F.col("__span")))
-    )
-    next_window = F.col("__window") + 1
-    is_near = F.col("__start") + history >= next_window * F.col("__span")
-    windows = (
-        placed.select(
-            "*",
-            F.explode(F.when(is_near, F.array("__window", next_window)).otherwise(F.array("__window"))).alias("__in"),
-        )
+    placed = counted.join(
+        stretches,
+        F.col("__conv").eqNullSafe(F.col("__of")) & F.col("__stretch").eqNullSafe(F.col("__part")),
+    ).withColumn("__start", F.col("__before") + F.coalesce(F.sum("__tokens").over(earlier), F.lit(0)))
+
+    size = PART * budget
+    # A turn also goes to a later part whose first turn may have it repeated.
+    reaches = [F.floor((F.col("__start") + more) / size) for more in (F.lit(0), F.col("__tokens"), F.lit(history))]
+    turn = F.struct(*[F.col(f"__{name}").alias(name) for name in ("start", "tokens", "role", "text")])
+    parts = (
+        placed.select("*", F.explode(F.array_distinct(F.array(*reaches))).alias("__in"))
         .groupBy("__conv", "__in")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("__start", (F.col("__in") == F.col("__window")).alias("own"), "__role", "__text"))).alias("turns"),
-            F.first("__system").alias("system"),
-        )
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.first("__system").alias("system"))
     )
 
+    def windows_of(part: int, turns: list[dict], system: dict | None) -> Iterator[tuple[int, str, int, list[dict]]]:
+        at = sum(turn["start"] < part * size for turn in turns)
+        if system and turns[0]["start"] == 0:  # every window opens with it, so it is never history
+            if at == 0:
+                _, at = span_from(turns, 0, budget, history, 0)
+                yield written([], turns[:at])
+            turns, at = turns[1:], at - 1
+        while at < len(turns):
+            first, end = span_from(turns, at, budget, history, system["__tokens"] if system else 0)
+            before = [{"role": system["__role"], "text": system["__text"]}] if system else []
+            yield written(before + turns[first:at], turns[at:end])
+            at = end
+
+    def written(repeated: list[dict], span: list[dict]) -> tuple[int, str, int, list[dict]]:
+        text, loss, at = [], [], 0
+        for i, turn in enumerate(repeated + span):
+            whole, head = format_turn(turn["role"], turn["text"])
+            if i >= len(repeated) and turn["role"] == "assistant":
+                loss.append({"start": at + head, "end": at + len(whole) - len(END)})
+            text.append(whole)
+            at += len(whole)
+        return span[0]["start"], "".join(text), len(repeated), loss
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span_list = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            rows = []
-            for conv, window, members, system in zip(*(column.to_pylist() for column in batch.columns)):
-                own = [t for t in members if t["own"]]
-                if not own:
-                    continue
-                first = own[0]["__start"]
-                before = [t for t in members if not t["own"] and t["__start"] + history >= first and (t["__start"] or not system)]
-                if system and first:
-                    before.insert(0, system)
-                text, loss = [], []
-                at = 0
-                for i, turn in enumerate([*before, *own]):
-                    written, head = format_turn(turn["__role"], turn["__text"])
-                    if i >= len(before) and turn["__role"] == "assistant":
-                        loss.append({"start": at + head, "end": at + len(written) - len(END)})
-                    text.append(written)
-                    at += len(written)
-                rows.append((conv, window, "".join(text), len(before), loss))
-            columns = list(zip(*rows)) or [()] * 5
-            types = [batch.schema[0].type, pa.int64(), pa.string(), pa.int32(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [conv_col, "window", "text", "repeated", "loss"])
-
-    return windows.mapInArrow(
+            types = [batch.schema[0].type, pa.int64(), pa.string(), pa.int32(), span_list]
+            for at in range(0, batch.num_rows, PARTS_AT_ONCE):
+                columns = (column.to_pylist() for column in batch.slice(at, PARTS_AT_ONCE).columns)
+                rows = [(conv, *window) for conv, *part in zip(*columns) for window in windows_of(*part)]
+                columns = list(zip(*rows)) or [()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [conv_col, "window", "text", "repeated", "loss"])
+
+    return parts.mapInArrow(
         write, f"`{conv_col}` {conv_type}, window long, text string, repeated int, loss array<struct<start:int,end:int>>"
     )
 
