@@ -129,7 +129,11 @@ def mix(
     totals = buckets.groupBy("__source").agg(F.sum("__words").alias("source_size"), words.alias("__map"))
     no_words = F.lit(0).cast("long")
     sizes = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda i: F.coalesce(F.col("__map")[i], no_words))
-    targets = source_targets(totals.withColumn("sizes", sizes).drop("__map"), schedules, share, max_repeats)
+    totals = materialize(totals.withColumn("sizes", sizes).drop("__map"))
+    # Targets need all sources at once, but only their names and sizes.
+    targets = source_targets(totals.select("__source", "source_size"), schedules, share, max_repeats)
+    bucket_sizes = totals.select(F.col("__source").alias("__of"), "sizes")
+    targets = targets.join(bucket_sizes, F.col("__source").eqNullSafe(F.col("__of")))
     fields = "source_size long, sizes array<long>, start_weight double, end_weight double, target double"
     planned = targets.select("__source", *[f.split()[0] for f in fields.split(", ")]).mapInPandas(
         _plan, f"__source string, {fields}, starts array<array<long>>, source_taken long"
