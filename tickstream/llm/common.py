@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 from itertools import chain
 
@@ -11,24 +10,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.session import work_root
+from tickstream.session import session_setting, work_root
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there.
 
-    Later steps then neither recompute it nor depend on the executors that made it. So nothing
-    needs the shuffle files of earlier steps any more. Spark removes them once the JVM has collected
-    the plans they belong to, which is asked for here: a large driver heap could take hours to fill,
-    and the executors' disks less. Python goes first, as it holds plans with Python functions in cycles.
+    Later steps then neither recompute it nor depend on the executors that made it. So nothing needs
+    the shuffle files behind it any more, and Spark removes them as soon as the checkpoint is written.
     """
-    work_root(df.sparkSession)
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.checkpoint()
+    spark = df.sparkSession
+    work_root(spark)
+    with session_setting(spark, CLEAN_UP, "true"):  # read when a query is made
+        query = df.select("*")
+    return query.checkpoint()
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
