@@ -82,3 +82,13 @@ def test_late_trades_extend_and_join_bursts(spark, monkeypatch):
     want = [("A", at(9, 49, 59), at(9, 49, 59), 1, 2), ("A", at(10), at(10, 20), 3, 6), ("A", at(10, 30, 1), at(10, 30, 1), 1, 2), ("A", at(12), at(12, 10), 3, 6)]
     assert spark_rows(bursts.read_bursts(spark, f"{root}/out")) == python_rows(want)
     assert len(versions(spark, f"{root}/out")) < 2 * len(batches)
+
+
+def test_a_batch_is_read_once_for_its_bursts(spark):
+    root = tempfile.mkdtemp(prefix="bursts-")
+    spark.createDataFrame([record(at(hour)) for hour in range(1, 8)], RECORD).coalesce(1).write.parquet(f"{root}/in/0")
+    records = stream_trade_records(spark, f"{root}/in/*/*.parquet")
+    query = bursts.start_trading_bursts(records, f"{root}/out", f"{root}/ck", trigger=AVAILABLE_NOW)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 7
+    assert bursts.read_bursts(spark, f"{root}/out").count() == 7

@@ -44,21 +44,34 @@ def read_bursts(spark: SparkSession, path: str) -> DataFrame:
     return _stored(spark, path).withColumn("total_volume", F.col("total_volume").try_cast("bigint"))
 
 
-def changed_bursts(stored: DataFrame, trades: DataFrame, gap_seconds: int) -> DataFrame:
-    """The bursts that ``trades`` start, extend or join, and a row without an end for each stored one that they replace."""
+def trade_stretches(trades: DataFrame, gap_seconds: int) -> DataFrame:
+    """``trades`` summed up by symbol and stretch of time no longer than the gap, in the columns of bursts."""
     stretch = F.floor(F.unix_micros("made_at") / (gap_seconds * 1_000_000))
-    new = trades.groupBy("symbol", stretch.alias("_stretch")).agg(
+    sums = trades.groupBy("symbol", stretch.alias("_stretch")).agg(
         F.min("made_at").alias("started_at"),
         F.max("made_at").alias("ended_at"),
         F.count(F.lit(1)).alias("num_transactions"),
         F.sum(F.col("size").cast("decimal(28,0)")).alias("total_volume"),
     )
-    touched = stored.join(new.select("symbol").distinct(), "symbol", "left_semi").withColumn("_old", F.lit(True))
-    parts = new.drop("_stretch").withColumn("_old", F.lit(False)).unionByName(touched)
+    return sums.drop("_stretch")
+
+
+def changed_bursts(stored: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:
+    """The bursts that the stretches ``new`` start, extend or join, and a row without an end for each stored one that they replace.
+
+    ``new`` is read twice. Of the stored bursts only those within reach of a symbol's new trades take part.
+    """
+    gap = gap_seconds * 1_000_000
+    spans = new.groupBy("symbol").agg(F.min("started_at").alias("_first"), F.max("ended_at").alias("_last"))
+    in_reach = (F.unix_micros("_first") - F.unix_micros("ended_at") <= gap) & (
+        F.unix_micros("started_at") - F.unix_micros("_last") <= gap
+    )
+    touched = stored.join(spans, "symbol").where(in_reach).select(*BURST.names, F.lit(True).alias("_old"))
+    parts = new.withColumn("_old", F.lit(False)).unionByName(touched)
 
     in_time = Window.partitionBy("symbol").orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.coalesce(F.unix_micros("started_at") - F.unix_micros(reached) > gap_seconds * 1_000_000, F.lit(True))
+    apart = F.coalesce(F.unix_micros("started_at") - F.unix_micros(reached) > gap, F.lit(True))
     numbered = parts.withColumn("_apart", apart.cast("int")).withColumn("_burst", F.sum("_apart").over(in_time))
     bursts = numbered.groupBy("symbol", "_burst").agg(
         F.collect_list(F.when(F.col("_old"), F.col("started_at"))).alias("_replaced"),
@@ -68,9 +81,13 @@ def changed_bursts(stored: DataFrame, trades: DataFrame, gap_seconds: int) -> Da
         F.sum("num_transactions").alias("num_transactions"),
         F.sum("total_volume").cast("decimal(38,0)").alias("total_volume"),
     )
-    changed = bursts.where("NOT _same")
-    gone = changed.select("symbol", F.explode(F.array_except("_replaced", F.array("started_at"))).alias("started_at"))
-    return changed.select(*BURST.names).unionByName(gone, allowMissingColumns=True)
+    # One list of rows for each burst, as a union would work out all bursts twice.
+    nothing = [F.lit(None).cast(BURST[name].dataType).alias(name) for name in BURST.names[2:]]
+    gone = F.transform(
+        F.array_except("_replaced", F.array("started_at")),
+        lambda started_at: F.struct(F.col("symbol"), started_at.alias("started_at"), *nothing),
+    )
+    return bursts.where("NOT _same").select(F.inline(F.concat(F.array(F.struct(*BURST.names)), gone)))
 
 
 def start_trading_bursts(
@@ -87,7 +104,11 @@ def start_trading_bursts(
         if len(found) > COMPACT_AFTER:
             replace_all(_stored(spark, path, found), path, found)
             found = versions(spark, path)
-        write_version(changed_bursts(_stored(spark, path, found), batch, gap_seconds), path, version)
+        new = trade_stretches(batch, gap_seconds).persist()
+        try:
+            write_version(changed_bursts(_stored(spark, path, found), new, gap_seconds), path, version)
+        finally:
+            new.unpersist()
 
     trades = stream_trades(records).select("symbol", "made_at", "size")
     writer = trades.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
