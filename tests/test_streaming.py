@@ -99,6 +99,18 @@ def test_late_trades_after_an_idle_gap(spark):
     assert [r.record_offset for r in bar_streams.read_late_trades(spark, f"{root}/late").collect()] == [200]
 
 
+def test_bars_and_late_trades_share_one_parse(spark):
+    root = tempfile.mkdtemp(prefix="parse-")
+    glob = land(spark, f"{root}/landing", TRACE, record, SCHEMA)
+    query = bar_streams.start_bar_upserts(
+        stream_trade_records(spark, glob), f"{root}/store", f"{root}/ck", "1 minute", "1 minute", "minute", AVAILABLE_NOW,
+        late_path=f"{root}/late", state_partitions=2,
+    )
+    query.awaitTermination()
+    plan = query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1 and "ReusedExchange" in plan
+
+
 def test_repeated_records_count_once(spark):
     # The second batch repeats the first; a trade whose own time is past, but not its bar, still counts.
     root = tempfile.mkdtemp(prefix="again-")
