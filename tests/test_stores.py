@@ -163,3 +163,11 @@ def test_hours_with_absurd_sizes(spark):
     minutes = {r.minute.minute: r.total_volume for r in read_bar_store(spark, f"{root}/minutes", "minute").collect()}
     assert minutes == {0: None, 1: -huge, 2: 5}
     assert [r.total_volume for r in read_bar_store(spark, f"{root}/hours", "hour").collect()] == [None]
+
+
+def test_tasks_that_read_a_store_group_nothing(spark, tmp_path):
+    rows = [("A", dt.datetime(2024, 1, 1, 10, minute), 1, 1) for minute in range(9)]
+    bars = spark.createDataFrame(rows, "symbol string, minute timestamp, num_transactions long, total_volume long")
+    upsert_bars(spark, bars, f"{tmp_path}/bars", "minute")
+    plan = read_bar_store(spark, f"{tmp_path}/bars", "minute")._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate(") < plan.index("Exchange hashpartitioning") < plan.index("FileScan")

@@ -51,13 +51,16 @@ def _store_dir(spark: SparkSession, store_dir: str | None, name: str) -> str:
 
 
 def open_bar_store(spark: SparkSession, tables_dir: str, store_dir: str, store: str) -> str:
-    """Path of bar store ``store`` under ``store_dir``, filled from its snapshot if new."""
+    """Path of bar store ``store`` under ``store_dir``, filled from its snapshot if new.
+
+    A task sorts its bars by date to write them, so the bars of a large file are first spread over several.
+    """
     path = f"{store_dir}/{store}"
     if not path_exists(spark, path):
         if store == MINUTE_STORE:
-            upsert_bars(spark, read_minute_bar_store(spark, tables_dir), path, "minute")
+            upsert_bars(spark, read_minute_bar_store(spark, tables_dir).hint("rebalance"), path, "minute")
         else:
-            upsert_bars(spark, read_hour_bar_store(spark, tables_dir), path, "hour")
+            upsert_bars(spark, read_hour_bar_store(spark, tables_dir).hint("rebalance"), path, "hour")
     return path
 
 

@@ -72,8 +72,12 @@ def read_versions(spark: SparkSession, path: str, schema: StructType, found: lis
 
 
 def latest_rows(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """Of the rows of ``read_versions`` the latest one of each key."""
-    return rows.groupBy(*key).agg(*[F.max_by(name, VERSION).alias(name) for name in values])
+    """Of the rows of ``read_versions`` the latest one of each key.
+
+    Few rows share a key, so the rows are dealt out by key first: grouped where they are read, a task would have
+    to hold all keys of a file.
+    """
+    return rows.repartition(*key).groupBy(*key).agg(*[F.max_by(name, VERSION).alias(name) for name in values])
 
 
 def next_version(found: list[int]) -> int:
