@@ -28,6 +28,9 @@ def file_stream(
 ) -> DataFrame:
     """Stream the files landing under ``path`` (a folder or a glob), oldest first.
 
+    Let a glob match folders, not files: a running stream looks for new files all the time, and with more than 32
+    matches Spark starts a job for it, with a task for each match.
+
     Files whose modification time is more than ``max_file_age`` before the newest one read
     are skipped. By default none are, so restored and copied archives are read in full. Spark
     remembers every file within that age; where files never land late, a shorter age bounds this.
