@@ -180,6 +180,17 @@ def test_token_ids_by_word_are_those_of_whole_texts():
     assert not tokens._known
 
 
+def test_words_are_tokenized_once_whatever_stop_follows():
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    # Made-up texts: stops after words, quotes and digits, and the mark that parts new words.
+    texts = ["Brot, brot. brot!? brot", "it's. a'. b'.s ).. 12. ½; d,e f,\n\u3000g.", "a.\u0301 b\x01 \x01. c", "ΑΣ. İx: aⅣ."]
+    tokens._known.clear()
+    with WordIds(path) as words:
+        assert list(words.encode(texts)) == [np.array(tokenizer(path).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert {"Brot", "brot", ",", ".", "!?"} <= words.known.keys()
+        assert not {"Brot,", "brot.", "brot!?"} & words.known.keys()
+
+
 def test_packing_plans_take_every_piece():
     rng = np.random.default_rng(0)
     for lengths in (rng.integers(1, 4097, 3000), np.full(77, 2048), np.full(9, 2049), np.array([4096]), np.ones(5000, int)):
