@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.conftest import sample
@@ -281,6 +283,27 @@ def test_toxicity_chain_passes_earlier_categories_on():
     assert toxicity.predict_chain(toxicity.fit_chain([], np.zeros((0, 1)), ["x"]), ["a"])[0, 0] < 0.01
 
 
+def test_toxicity_training_leaves_the_texts_in_the_tasks(spark):
+    # Made-up texts, each of 3000 words that no other has; one word marks the toxic ones, another most of the junk.
+    rare = F.transform(F.sequence(F.lit(1), F.lit(3000)), lambda i: F.translate(F.hex(F.xxhash64("doc_id", i)), "0123456789", "ghijklmnop"))
+    told = [F.when(F.col("doc_id") % 3 == 0, "vile"), F.when(F.col("doc_id") % 5 < 2, "spam")]
+    docs = spark.range(400).withColumnRenamed("id", "doc_id").withColumn("text", F.concat_ws(" ", *told, rare))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS junk", "int(doc_id % 3 = 0) AS toxic")
+    tracemalloc.start()
+    try:
+        chain = toxicity.train_on(docs, labels, ["junk", "toxic"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20e6  # the texts have 20 MB, their words far more
+    rows = docs.join(labels, "doc_id").orderBy("doc_id").collect()
+    same = toxicity.fit_chain([r.text for r in rows], np.array([(r.junk, r.toxic) for r in rows]), ["junk", "toxic"])
+    assert {"vile", "vile*"} & chain[1].words.keys() and "spam" in chain[0].words
+    for got, want in zip(chain, same, strict=True):
+        assert got.words == pytest.approx(want.words) and got.bias == pytest.approx(want.bias)
+        assert got.earlier == pytest.approx(want.earlier)
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7), (200, 199)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
